@@ -511,3 +511,150 @@ def embed_products(spark: SparkSession, root: str, out: str | None = None, encod
     updated.write.mode("overwrite").parquet(out)
     stored = spark.read.schema(PRODUCTS).parquet(out)
     return stored.select("product_id", product_sentence().alias("product_text"), "embedding")
+
+
+# --- Loads and refreshes ------------------------------------------------------------------
+
+
+def ingest_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the export into orders, order_lines, rejects and metrics; returns the loaded lines.
+
+    The lines are read back from the written tables (order_lines joined to
+    orders), so the result shows what the load stored.
+    """
+    from palletwise.plans.ingest import load_export
+    from palletwise.schemas import ORDER_LINES, ORDERS
+    from palletwise.session import workspace
+
+    star = Star(spark, root)
+    out = out or workspace(spark, "ingest_export")
+    load_export(star.export, star.products, out)
+    lines = spark.read.schema(ORDER_LINES).parquet(f"{out}/order_lines")
+    orders = spark.read.schema(ORDERS).parquet(f"{out}/orders")
+    return lines.join(orders.select("order_id", "customer_id", "order_date"), "order_id").select(*LINE_COLUMNS)
+
+
+def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every export row that cannot be loaded, with raw and cleaned values and its reasons.
+
+    The rejects are also written as CSV with a header under `out`, replacing
+    any earlier file.
+    """
+    from palletwise.session import workspace
+    from palletwise.sources.sinks import write_rejects
+
+    rej = Star(spark, root).loaded.rejects
+    write_rejects(rej, out or workspace(spark, "rejects"))
+    return rej
+
+
+def build_storage_costs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Price the latest stock counts into the storage_costs table, replacing the previous one."""
+    from palletwise.schemas import STORAGE_COSTS
+    from palletwise.session import workspace
+    from palletwise.sources.sinks import overwrite
+
+    out = out or workspace(spark, "storage_costs")
+    overwrite(Star(spark, root).storage_costs, out)
+    return spark.read.schema(STORAGE_COSTS).parquet(out)
+
+
+def latest_stock_counts(spark: SparkSession, root: str, state: str | None = None, out: str | None = None) -> DataFrame:
+    """Upsert the stock counts into a current-state table by (warehouse, product, day).
+
+    `state` is the current table (none for a first load); the merged table is
+    written to `out`, never over the table being read.
+    """
+    from palletwise.operators.storage import merge_counts
+    from palletwise.session import workspace
+
+    current = spark.read.parquet(state) if state else None
+    merged = merge_counts(current, Star(spark, root).table("stock_counts"))
+    out = out or workspace(spark, "stock_state")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def star_tables(star: Star) -> dict[str, DataFrame]:
+    """The star schema's tables as they would be published."""
+    from palletwise.plans.ingest import number_lines
+
+    return {
+        "orders": star.headers,
+        "order_lines": number_lines(star.lines).select("order_line_id", "order_id", "product_id", "qty_cartons", "unit_price", "unit_cost"),
+        "deliveries": star.deliveries,
+        "storage_costs": star.storage_costs,
+        "customers": star.customers,
+        "products": star.products,
+        "suppliers": star.table("suppliers"),
+        "dates": star.calendar,
+    }
+
+
+def publish_star(spark: SparkSession, root: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Staged full refresh of the star: check every staged table, replace targets only if all pass.
+
+    Returns the check table. With violations the targets are left untouched;
+    `strict` makes the job raise instead of returning the report.
+    """
+    from palletwise.plans.ingest import LoadCheckError
+    from palletwise.plans.publish import checks, publish
+    from palletwise.session import workspace
+
+    star = Star(spark, root)
+    base = workspace(spark, "publish")
+    target = target or f"{base}/target"
+    try:
+        return publish(spark, star_tables(star), f"{base}/staging", target)
+    except LoadCheckError:
+        if strict:
+            raise
+        staged = {name: spark.read.parquet(f"{base}/staging/{name}") for name in star_tables(star)}
+        return spark.createDataFrame(checks(staged).collect(), "check string, detail string, violations bigint")
+
+
+# --- Streams ---------------------------------------------------------------------------------
+
+
+def delivery_kpis_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Running delivery KPIs per region, kept by a restartable stream over the delivery records."""
+    from palletwise.session import workspace
+    from palletwise.sources.tables import stream_path
+    from palletwise.streaming.deliveries import delivery_kpis_table, start_delivery_kpis
+
+    star = Star(spark, root)
+    work = work or workspace(spark, "delivery_kpis_stream")
+    star.headers.write.mode("overwrite").parquet(f"{work}/orders")
+    headers = spark.read.parquet(f"{work}/orders")
+    q = start_delivery_kpis(spark, stream_path(root, "deliveries"), headers, star.customers, f"{work}/kpis", f"{work}/checkpoint")
+    q.awaitTermination()
+    return delivery_kpis_table(spark, f"{work}/kpis")
+
+
+def ingest_export_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the export through cleaning and quarantine; returns the appended clean lines."""
+    from palletwise.session import workspace
+    from palletwise.sources.tables import stream_path
+    from palletwise.streaming.export import ingested_lines, start_export_ingest
+
+    star = Star(spark, root)
+    work = work or workspace(spark, "ingest_export_stream")
+    q = start_export_ingest(spark, stream_path(root, "export_rows"), star.products, f"{work}/order_lines", f"{work}/rejects", f"{work}/checkpoint")
+    q.awaitTermination()
+    return ingested_lines(spark, f"{work}/order_lines")
+
+
+def storage_costs_incremental(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Keep storage costs current from a restartable stream of stock-count batches."""
+    from palletwise.session import workspace
+    from palletwise.sources.tables import stream_path
+    from palletwise.streaming.storage import start_storage_costs, storage_costs_table
+
+    star = Star(spark, root)
+    work = work or workspace(spark, "storage_costs_incremental")
+    q = start_storage_costs(
+        spark, stream_path(root, "stock_counts"), star.products, star.table("storage_rates"),
+        f"{work}/state", f"{work}/storage_costs", f"{work}/checkpoint",
+    )
+    q.awaitTermination()
+    return storage_costs_table(spark, f"{work}/storage_costs")

@@ -4,7 +4,8 @@
 rows are range-partitioned on the order (plus a salt that splits runs of equal
 rows, so a hot key spreads over several tasks), each partition numbers its own
 rows, and the per-partition counts -- one row per partition, a bounded table --
-give every partition its offset.
+give every partition its offset. The partitioned rows are written once before
+they are counted, so counts and positions come from the same partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from palletwise.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -42,6 +45,7 @@ def assign_keys(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
+    ranged = materialize(ranged, "keys")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -190,3 +190,28 @@ def ingest(raw: DataFrame, products: DataFrame, persist: bool = False) -> Ingest
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     lines = clean_lines(flagged)
     return IngestResult(flagged, lines, rejects(flagged), order_headers(lines), load_metrics(flagged))
+
+
+def load_export(raw: DataFrame, products: DataFrame, out: str, start: int = 0) -> IngestResult:
+    """Run the whole export load into the folder `out`.
+
+    All checks run before the first write: a canonical-key collision in the
+    catalogue or an order whose clean lines disagree raises LoadCheckError
+    and nothing is written. Then the rejects CSV, the order headers, the
+    numbered order lines and the load metrics replace any earlier output, so
+    a rerun over the same input writes the same tables.
+    """
+    if key_collisions(products).limit(1).count():
+        raise LoadCheckError("catalogue products share a canonical key")
+    result = ingest(raw, products, persist=True)
+    try:
+        if header_bounds(result.lines).filter(_disagrees()).limit(1).count():
+            raise LoadCheckError("clean lines of an order disagree on customer or date")
+        result.rejects.write.mode("overwrite").option("header", True).csv(f"{out}/rejects")
+        result.headers.write.mode("overwrite").parquet(f"{out}/orders")
+        lines = number_lines(result.lines, start).select("order_line_id", "order_id", "product_id", "qty_cartons", "unit_price", "unit_cost")
+        lines.write.mode("overwrite").parquet(f"{out}/order_lines")
+        result.metrics.write.mode("overwrite").parquet(f"{out}/load_metrics")
+    finally:
+        result.flagged.unpersist()
+    return result

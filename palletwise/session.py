@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Timestamps in the tables are UTC instants, and
 # calendar arithmetic (months, days) must not depend on the caller's zone.
@@ -80,3 +80,18 @@ def shared_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder, unique to this run of `job`, under the shared root."""
     return f"{shared_root(spark)}/palletwise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` once and return it read back, cutting its lineage.
+
+    Uses a reliable checkpoint when the session has a checkpoint dir, else a
+    table in a fresh folder under the shared root. Later reads see exactly
+    the rows written, even if the plan that made them is not deterministic.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = workspace(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

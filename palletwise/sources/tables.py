@@ -33,3 +33,8 @@ def read_table(
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The accounting export with every cell as text (explicit schema, no inference)."""
     return read_table(spark, root, "export_rows")
+
+
+def stream_path(root: str, name: str) -> str:
+    """A file-stream source path for table `name`: its file, or the files of its folder."""
+    return f"{root.rstrip('/')}/{name}.parquet*"
