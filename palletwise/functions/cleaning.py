@@ -48,9 +48,9 @@ def parse_date(col: Column | str, style: Column | None = None) -> Column:
 
 def canonical_key(col: Column | str) -> Column:
     """Match key ignoring case, punctuation and word order; repeated words are kept."""
-    tokens = F.split(F.lower(_c(col)), TOKEN_SPLIT)
-    tokens = F.filter(tokens, lambda t: t != F.lit(""))
-    return F.array_join(F.array_sort(tokens), " ")
+    tokens = F.array_remove(F.split(F.lower(_c(col)), TOKEN_SPLIT), "")
+    # sort_array orders strings by their UTF-8 bytes, without a lambda.
+    return F.array_join(F.sort_array(tokens), " ")
 
 
 def clean_money(col: Column | str) -> Column:

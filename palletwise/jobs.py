@@ -597,20 +597,11 @@ def publish_star(spark: SparkSession, root: str, target: str | None = None, stri
     Returns the check table. With violations the targets are left untouched;
     `strict` makes the job raise instead of returning the report.
     """
-    from palletwise.plans.ingest import LoadCheckError
-    from palletwise.plans.publish import checks, publish
+    from palletwise.plans.publish import publish
     from palletwise.session import workspace
 
-    star = Star(spark, root)
     base = workspace(spark, "publish")
-    target = target or f"{base}/target"
-    try:
-        return publish(spark, star_tables(star), f"{base}/staging", target)
-    except LoadCheckError:
-        if strict:
-            raise
-        staged = {name: spark.read.parquet(f"{base}/staging/{name}") for name in star_tables(star)}
-        return spark.createDataFrame(checks(staged).collect(), "check string, detail string, violations bigint")
+    return publish(spark, star_tables(Star(spark, root)), f"{base}/staging", target or f"{base}/target", raise_on_violation=strict)
 
 
 # --- Streams ---------------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from palletwise.functions.rounding import pct
-from palletwise.functions.screening import sql_verdict
+from palletwise.functions.screening import sql_verdict, trimmed_sql
 from palletwise.operators.keys import assign_keys
 
 DETAILS_SCHEMA = "kind string, columns array<string>"
@@ -115,14 +115,14 @@ def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -
     The statement must pass the read-only screen, and direct file reads are
     disabled while it is analysed. Access control stays with the deployment.
     """
-    verdict = spark.range(1).select(sql_verdict(F.lit(sql))).first()[0]
+    verdict, statement = spark.range(1).select(sql_verdict(F.lit(sql)), trimmed_sql(F.lit(sql))).first()
     if verdict != "accepted":
         raise ValueError(f"statement rejected by the read-only screen: {verdict}")
     register_views(spark, views)
     previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
     spark.conf.set("spark.sql.runSQLOnFiles", "false")
     try:
-        return spark.sql(sql)
+        return spark.sql(statement)
     finally:
         spark.conf.set("spark.sql.runSQLOnFiles", previous)
 

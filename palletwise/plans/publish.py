@@ -67,17 +67,26 @@ def checks(staged: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], staging: str, target: str) -> DataFrame:
+def publish(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    staging: str,
+    target: str,
+    raise_on_violation: bool = True,
+) -> DataFrame:
     """Stage, check, and replace the targets only if every check passes.
 
-    Returns the check table. Raises LoadCheckError (targets untouched) when a
-    check finds violations.
+    Returns the check table (one row per check, a bounded report). When a
+    check finds violations the targets are left untouched, and LoadCheckError
+    is raised unless `raise_on_violation` is False.
     """
     staged = stage(tables, staging)
     result = checks(staged).collect()
     report = spark.createDataFrame(result, "check string, detail string, violations bigint")
     failed = [r for r in result if r["violations"]]
     if failed:
+        if not raise_on_violation:
+            return report
         raise LoadCheckError("publish refused; violations: " + ", ".join(f"{r['check']} {r['detail']}={r['violations']}" for r in failed))
     for name, df in staged.items():
         df.write.mode("overwrite").parquet(f"{target}/{name}")

@@ -17,7 +17,10 @@ from palletwise.plans.ingest import IngestResult, ingest, number_lines
 from palletwise.plans.views import delivery_performance, distinct_deliveries, line_money, sales_margin, storage_cost
 from palletwise.schemas import CALENDAR_END, CALENDAR_START
 from palletwise.session import prepare
-from palletwise.sources.tables import read_export, read_table
+from palletwise.sources.tables import read_export, read_table, spread
+
+# Tables of a fixed, small size; every other table grows with the business.
+FIXED_TABLES = {"products", "suppliers", "storage_rates"}
 
 
 class Star:
@@ -29,7 +32,8 @@ class Star:
         self.start, self.end = start, end
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return df if name in FIXED_TABLES else spread(df)
 
     @cached_property
     def export(self) -> DataFrame:

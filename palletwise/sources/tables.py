@@ -32,7 +32,18 @@ def read_table(
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The accounting export with every cell as text (explicit schema, no inference)."""
-    return read_table(spark, root, "export_rows")
+    return spread(read_table(spark, root, "export_rows"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session can run at once.
+
+    A table stored as a few large row groups scans in a few tasks, which then
+    run every per-row expression alone. On a cluster reading many files the
+    scan is already wide and this returns the scan unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def stream_path(root: str, name: str) -> str:
