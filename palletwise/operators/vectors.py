@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from palletwise.operators.aggregates import top_k_per_group
+from palletwise.session import ship_package
 
 UNBRANDED = "an unbranded"
 CANDIDATE_SCHEMA = "query_key long, item_key long, distance double"
@@ -126,6 +127,10 @@ def _rank(cands: DataFrame, k: int, query_key: str, item_key: str) -> DataFrame:
     )
 
 
+def _bucket(col: str, n: int) -> F.Column:
+    return F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
+
+
 def _chunks(n: int, rows: int) -> int:
     return max(1, math.ceil(n / rows))
 
@@ -145,16 +150,14 @@ def nearest(
     Queries without a vector give no rows. Items with a NULL or differently
     wide vector rank after the comparable ones, by id, with NULL distance.
     """
+    ship_package(items.sparkSession)
     q = queries.filter(F.col(vector).isNotNull()).select(F.col(query_key).alias("query_key"), F.col(vector).alias("embedding"))
     i = items.select(F.col(item_key).alias("item_key"), F.col(vector).alias("embedding"))
     chunks = _chunks(q.count(), query_chunk_rows)
     blocks = _chunks(i.count(), item_block_rows)
-    qg = q.withColumn("chunk", F.pmod(F.xxhash64("query_key"), F.lit(chunks))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    ig = i.withColumn("block", F.pmod(F.xxhash64("item_key"), F.lit(blocks))).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
-    )
+    # Group keys on both sides must have one type, or equal keys never meet.
+    qg = q.withColumn("chunk", _bucket("query_key", chunks)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    ig = i.withColumn("block", _bucket("item_key", blocks)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     kernel = _score_groups(k, with_fallback=True)
     cands = qg.groupBy("chunk", "block").cogroup(ig.groupBy("chunk", "block")).applyInPandas(
         lambda a, b: kernel(a, b), CANDIDATE_SCHEMA
@@ -183,6 +186,7 @@ def approx_nearest(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    ship_package(items.sparkSession)
     i = items.filter(F.col(vector).isNotNull()).select(F.col(item_key).alias("item_key"), F.col(vector).alias("embedding"))
     width_row = i.groupBy(F.size("embedding").alias("w")).count().orderBy(F.col("count").desc(), "w").first()
     if width_row is None:
@@ -209,8 +213,8 @@ def approx_nearest(
         F.col(query_key).alias("query_key"), F.col(vector).alias("embedding")
     )
     chunks = _chunks(q.count(), query_chunk_rows)
-    qg = q.withColumn("cluster", F.explode(probe("embedding"))).withColumn("chunk", F.pmod(F.xxhash64("query_key"), F.lit(chunks)))
-    ig = assigned.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    qg = q.withColumn("cluster", F.explode(probe("embedding"))).withColumn("chunk", _bucket("query_key", chunks))
+    ig = assigned.withColumn("cluster", F.col("cluster").cast("int")).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     kernel = _score_groups(k, with_fallback=False)
     cands = qg.groupBy("cluster", "chunk").cogroup(ig.groupBy("cluster", "chunk")).applyInPandas(
         lambda a, b: kernel(a, b), CANDIDATE_SCHEMA
@@ -253,6 +257,8 @@ def embed(
     whole Arrow batches.
     """
 
+    ship_package(df.sparkSession)
+
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_factory()
