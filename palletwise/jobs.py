@@ -649,3 +649,19 @@ def storage_costs_incremental(spark: SparkSession, root: str, work: str | None =
     )
     q.awaitTermination()
     return storage_costs_table(spark, f"{work}/storage_costs")
+
+
+# --- Further reports ---------------------------------------------------------------------------
+
+
+def storage_cost_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Storage rows and cost per warehouse and calendar month, cost rounded to cents after summing."""
+    star = Star(spark, root)
+    cal = F.broadcast(star.calendar.select(F.col("date").alias("cost_date"), "year", "month"))
+    rows = star.priced_storage.join(cal, "cost_date")
+    return agg.storage_totals(rows, ["warehouse_id", "year", "month"])
+
+
+def delivery_kpis_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery KPIs per sales channel of the ordering customer, worst breach rate first."""
+    return agg.delivery_kpis_ranked(Star(spark, root).performance, "channel")

@@ -2,8 +2,9 @@
 
 A repeated delivery record counts once however late it arrives: records are
 deduplicated by delivery_id in the stream's state with no watermark, so no
-late record is ever dropped (the state holds one key per delivery; use the
-RocksDB state store provider at scale). Each micro-batch updates a grouped
+late record is ever dropped. The state holds one key per delivery, so the
+job uses the RocksDB state store, which keeps state on disk rather than on
+the JVM heap, unless the session names a provider other than Spark's default. Each micro-batch updates a grouped
 aggregate, and the whole KPI table is rewritten after every batch, which is
 idempotent when a batch is replayed after a restart.
 """
@@ -16,6 +17,9 @@ from palletwise.functions.rounding import mean, pct
 from palletwise.plans.views import delay_hours, on_time
 from palletwise.schemas import DELIVERIES
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 KPI_COLUMNS = ["region", "deliveries", "mean_delay_hours", "on_time_pct", "breaches", "breach_pct"]
 
 
@@ -45,6 +49,8 @@ def start_delivery_kpis(
     `headers` and `customers` are static tables (write them once before the
     stream starts, so a micro-batch does not recompute them).
     """
+    if spark.conf.get(STATE_STORE, DEFAULT_STORE) == DEFAULT_STORE:
+        spark.conf.set(STATE_STORE, ROCKSDB)
     reader = spark.readStream.schema(DELIVERIES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
