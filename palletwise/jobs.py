@@ -440,16 +440,23 @@ def view_query(spark: SparkSession, root: str, sql: str = EXAMPLE_QUESTION_SQL)
 def answer_questions(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """Screen the evaluation runs' statements, run the accepted ones and audit every attempt.
 
-    Returns the audit rows appended for this batch, one per evaluation run;
-    the log is written under `log_path` (a fresh shared folder by default).
+    The views are written once, and every accepted statement runs over that
+    snapshot. Returns the audit rows appended for this batch, one per
+    evaluation run; the log is written under `log_path` (a fresh shared
+    folder by default).
     """
     from palletwise.operators.querylog import append_audit, audit_records, run_statements
     from palletwise.operators.keys import max_key
     from palletwise.session import workspace
 
+    from palletwise.session import materialize
+
     star = Star(spark, root)
     runs = star.table("eval_runs")
-    outcome = run_statements(spark, metric_views(star), runs)
+    # Every statement of the batch reads one written snapshot of the views.
+    snapshot = {name: materialize(df, f"views/{name}") for name, df in metric_views(star).items() if not name.startswith("v_")}
+    views = {**snapshot, **{f"v_{name}": df for name, df in snapshot.items()}}
+    outcome = run_statements(spark, views, runs)
     asked = runs.select("run_id", "ran_at", "question", "model", "generated_sql").join(
         outcome.select(F.col("sql").alias("generated_sql"), "columns", F.col("error").alias("error")), "generated_sql", "left"
     )

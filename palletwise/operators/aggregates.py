@@ -110,10 +110,24 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_products(sales: DataFrame, dims: Sequence[str], approximate: bool = False, rsd: float = 0.02) -> DataFrame:
-    """Distinct product names per group, exact or by HyperLogLog++ sketch."""
-    count = F.approx_count_distinct("product_name", rsd) if approximate else F.count_distinct("product_name")
-    return sales.groupBy(*dims).agg(count.cast("bigint").alias("products"))
+def distinct_products(
+    sales: DataFrame,
+    dims: Sequence[str] = (),
+    approximate: bool = False,
+    rsd: float = 0.02,
+    where: Column | None = None,
+) -> DataFrame:
+    """Distinct product names per group, exact or by HyperLogLog++ sketch.
+
+    With no groups and a `where` filter the result is one row, holding 0
+    when nothing matches.
+    """
+    name = F.col("product_name") if where is None else F.when(where, F.col("product_name"))
+    count = F.approx_count_distinct(name, rsd) if approximate else F.count_distinct(name)
+    if not dims:
+        return sales.agg(count.cast("bigint").alias("products"))
+    rows = sales if where is None else sales.filter(where)
+    return rows.groupBy(*dims).agg(count.cast("bigint").alias("products"))
 
 
 def product_names(sales: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -109,6 +109,16 @@ def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def _run_sql(spark: SparkSession, statement: str) -> DataFrame:
+    """Plan a screened statement with direct file reads disabled while it is analysed."""
+    previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", previous)
+
+
 def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -> DataFrame:
     """Run one screened SELECT over the registered views.
 
@@ -119,12 +129,7 @@ def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -
     if verdict != "accepted":
         raise ValueError(f"statement rejected by the read-only screen: {verdict}")
     register_views(spark, views)
-    previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
-    spark.conf.set("spark.sql.runSQLOnFiles", "false")
-    try:
-        return spark.sql(statement)
-    finally:
-        spark.conf.set("spark.sql.runSQLOnFiles", previous)
+    return _run_sql(spark, statement)
 
 
 def run_statements(spark: SparkSession, views: Mapping[str, DataFrame], statements: DataFrame, col: str = "generated_sql") -> DataFrame:
@@ -134,18 +139,21 @@ def run_statements(spark: SparkSession, views: Mapping[str, DataFrame], statemen
     cell as text, the result columns, and the error it raised, if any. The
     distinct statement texts are the only values brought to the driver.
     """
-    screened = statements.select(F.col(col).alias("sql")).filter(F.col("sql").isNotNull()).distinct().withColumn("verdict", sql_verdict("sql"))
+    screened = (
+        statements.select(F.col(col).alias("sql")).filter(F.col("sql").isNotNull()).distinct()
+        .withColumn("verdict", sql_verdict("sql")).withColumn("statement", trimmed_sql(F.col("sql")))
+    )
     register_views(spark, views)
     outcomes = []
-    for row in screened.filter(F.col("verdict") == "accepted").select("sql").toLocalIterator():
+    for row in screened.filter(F.col("verdict") == "accepted").select("sql", "statement").toLocalIterator():
         try:
-            result = query_views(spark, views, row["sql"])
+            result = _run_sql(spark, row["statement"])
             first = result.limit(1).collect()
             cell = None if not first or first[0][0] is None else str(first[0][0])
             outcomes.append((row["sql"], cell, list(result.columns), None))
         except Exception as exc:  # a failing statement is an outcome to audit, not a job failure
             outcomes.append((row["sql"], None, None, str(exc).splitlines()[0][:500]))
     ran = spark.createDataFrame(outcomes, "sql string, got string, columns array<string>, error string")
-    return screened.join(ran, "sql", "left").withColumn(
+    return screened.drop("statement").join(ran, "sql", "left").withColumn(
         "error", F.when(F.col("verdict") != "accepted", F.concat(F.lit("rejected: "), F.col("verdict"))).otherwise(F.col("error"))
     )

@@ -70,3 +70,12 @@ def test_answer_questions_audits_every_run(spark, scratch):
     ok = [r for r in log if r.error is None]
     assert ok and all(r.generated_sql for r in ok)
     assert any((r.error or "").startswith("rejected: ") for r in log)
+
+
+def test_filtered_distinct_products_gives_zero_when_nothing_matches(spark):
+    from palletwise.operators.aggregates import distinct_products
+
+    sales = spark.createDataFrame([("Lime", "Wholesale"), ("Lime", "Wholesale"), ("Kiwi", "Ecommerce")], "product_name string, channel string")
+    assert distinct_products(sales, where=F.col("channel") == "Nowhere").collect()[0].products == 0
+    assert distinct_products(sales, where=F.col("channel") == "Wholesale").collect()[0].products == 1
+    assert sorted(map(tuple, distinct_products(sales, ["channel"]).collect())) == [("Ecommerce", 1), ("Wholesale", 1)]
