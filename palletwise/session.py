@@ -44,19 +44,20 @@ def prepare(spark: SparkSession) -> SparkSession:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+def ship_package(spark: SparkSession, package: str | None = None) -> None:
+    """Make a package (this one by default) importable by the session's Python workers.
 
     Pandas UDFs are unpickled on executors, which need the package. Where it
     is not installed there, the driver's copy is zipped once and shipped with
     `addPyFile`, Spark's own file distribution.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    package = package or os.path.dirname(os.path.abspath(__file__))
+    key = f"{sc.applicationId}:{package}"
+    if key in _SHIPPED:
         return
-    package = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="palletwise-pyfiles-")
-    archive = os.path.join(folder, "palletwise.zip")
+    folder = tempfile.mkdtemp(prefix="pyfiles-")
+    archive = os.path.join(folder, f"{os.path.basename(package)}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(package):
             for name in files:
@@ -64,7 +65,7 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(base, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package)))
     sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    _SHIPPED.add(key)
 
 
 def shared_root(spark: SparkSession) -> str:
