@@ -12,18 +12,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from palletwise.functions.cleaning import canonical_key, clean_money, clean_quantity, date_style, parse_date
+from palletwise.functions.screening import sql_verdict
 from palletwise.operators import aggregates as agg
 from palletwise.operators import quality
 from palletwise.operators.dimensions import apply_rates, product_days
+from palletwise.operators.keys import max_key
+from palletwise.operators.querylog import (
+    append_audit,
+    audit_records,
+    enum_domains as domains,
+    query_views,
+    recent,
+    run_statements,
+    scores,
+    ungrounded,
+)
+from palletwise.operators.storage import merge_counts
+from palletwise.operators.vectors import HashingEncoder, approx_nearest, embed, keyed_update, nearest, product_sentence
 from palletwise.plans.ingest import (
     LINE_COLUMNS,
-    clean_export,
     header_conflicts as _header_conflicts,
     key_collisions,
+    load_export,
+    number_lines,
     product_lookup,
 )
+from palletwise.plans.publish import publish
 from palletwise.plans.star import Star
-from palletwise.plans.views import line_money
+from palletwise.plans.views import line_money, query_audit_view as audit_view
+from palletwise.schemas import ORDER_LINES, ORDERS, PRODUCTS, QUERY_AUDIT, RAW_TABLES, STORAGE_COSTS
+from palletwise.session import materialize, workspace
+from palletwise.sources.sinks import overwrite, write_rejects
+from palletwise.sources.tables import stream_path
+from palletwise.streaming.deliveries import delivery_kpis_table, start_delivery_kpis
+from palletwise.streaming.export import ingested_lines, start_export_ingest
+from palletwise.streaming.storage import start_storage_costs, storage_costs_table
 
 FLAGSHIP_K = 10
 
@@ -224,7 +247,6 @@ def product_name_search(spark: SparkSession, root: str, text: str = "mango") ->
 
 def product_text(spark: SparkSession, root: str) -> DataFrame:
     """The sentence embedded for each product."""
-    from palletwise.operators.vectors import product_sentence
 
     p = Star(spark, root).products
     return p.select("product_id", product_sentence().alias("product_text"))
@@ -317,7 +339,6 @@ def monthly_margin_vs_storage(spark: SparkSession, root: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every raw table."""
-    from palletwise.schemas import RAW_TABLES
 
     star = Star(spark, root)
     return quality.table_counts({name: star.table(name) for name in RAW_TABLES})
@@ -367,14 +388,12 @@ def gold_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def query_audit_view(spark: SparkSession, root: str, zone: str = "Asia/Kuala_Lumpur") -> DataFrame:
     """The audit log in local time with an SQL preview and a failed flag."""
-    from palletwise.plans.views import query_audit_view as view
 
-    return view(Star(spark, root).table("query_audit"), zone)
+    return audit_view(Star(spark, root).table("query_audit"), zone)
 
 
 def recent_audit(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The newest audit entries with parsed JSON details."""
-    from palletwise.operators.querylog import recent
 
     return recent(Star(spark, root).table("query_audit"), k)
 
@@ -386,7 +405,6 @@ def audit_failures_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_screen(spark: SparkSession, root: str) -> DataFrame:
     """Read-only verdict for every generated statement of the evaluation runs and the log."""
-    from palletwise.functions.screening import sql_verdict
 
     star = Star(spark, root)
     runs = star.table("eval_runs").select(F.lit("eval_runs").alias("source"), F.col("run_id").alias("id"), "generated_sql")
@@ -397,21 +415,18 @@ def sql_screen(spark: SparkSession, root: str) -> DataFrame:
 
 def score_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Pass rates of recorded evaluation runs per question and overall."""
-    from palletwise.operators.querylog import scores
 
     return scores(Star(spark, root).table("eval_runs"))
 
 
 def grounding_check(spark: SparkSession, root: str) -> DataFrame:
     """Figures in narrated answers found in none of their result cells."""
-    from palletwise.operators.querylog import ungrounded
 
     return ungrounded(Star(spark, root).table("narrations"))
 
 
 def enum_domains(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
     """Sorted distinct values of the view columns a question may filter on."""
-    from palletwise.operators.querylog import enum_domains as domains
 
     star = Star(spark, root)
     frames = {"sales_margin": star.sales(), "delivery_performance": star.performance}
@@ -432,7 +447,6 @@ EXAMPLE_QUESTION_SQL = (
 
 def view_query(spark: SparkSession, root: str, sql: str = EXAMPLE_QUESTION_SQL) -> DataFrame:
     """Run a caller's screened SELECT over the three metric views."""
-    from palletwise.operators.querylog import query_views
 
     return query_views(spark, metric_views(Star(spark, root)), sql)
 
@@ -445,11 +459,6 @@ def answer_questions(spark: SparkSession, root: str, log_path: str | None = None
     evaluation run; the log is written under `log_path` (a fresh shared
     folder by default).
     """
-    from palletwise.operators.querylog import append_audit, audit_records, run_statements
-    from palletwise.operators.keys import max_key
-    from palletwise.session import workspace
-
-    from palletwise.session import materialize
 
     star = Star(spark, root)
     runs = star.table("eval_runs")
@@ -469,10 +478,6 @@ def answer_questions(spark: SparkSession, root: str, log_path: str | None = None
 
 def audit_append(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """Append one audit entry per evaluation run, continuing the log's ids; returns the new rows."""
-    from palletwise.operators.keys import max_key
-    from palletwise.operators.querylog import append_audit, audit_records
-    from palletwise.schemas import QUERY_AUDIT
-    from palletwise.session import workspace
 
     star = Star(spark, root)
     records = audit_records(star.table("eval_runs"), max_key(star.table("query_audit"), "id"))
@@ -486,7 +491,6 @@ def audit_append(spark: SparkSession, root: str, log_path: str | None = None) ->
 
 def search_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k catalogue products nearest to each search request, exact."""
-    from palletwise.operators.vectors import nearest
 
     star = Star(spark, root)
     ranked = nearest(star.products, star.table("search_requests"), k)
@@ -497,7 +501,6 @@ def search_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def approx_nearest_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k nearest products per request through a k-means inverted-file index."""
-    from palletwise.operators.vectors import approx_nearest
 
     star = Star(spark, root)
     return approx_nearest(star.products, star.table("search_requests"), k)
@@ -505,9 +508,6 @@ def approx_nearest_products(spark: SparkSession, root: str, k: int = 5) -> DataF
 
 def embed_products(spark: SparkSession, root: str, out: str | None = None, encoder_factory=None) -> DataFrame:
     """Embed each product's sentence and write the updated catalogue to a new folder."""
-    from palletwise.operators.vectors import HashingEncoder, embed, keyed_update, product_sentence
-    from palletwise.schemas import PRODUCTS
-    from palletwise.session import workspace
 
     star = Star(spark, root)
     factory = encoder_factory or (lambda: HashingEncoder(384))
@@ -529,9 +529,6 @@ def ingest_export(spark: SparkSession, root: str, out: str | None = None) -> Dat
     The lines are read back from the written tables (order_lines joined to
     orders), so the result shows what the load stored.
     """
-    from palletwise.plans.ingest import load_export
-    from palletwise.schemas import ORDER_LINES, ORDERS
-    from palletwise.session import workspace
 
     star = Star(spark, root)
     out = out or workspace(spark, "ingest_export")
@@ -547,8 +544,6 @@ def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -
     The rejects are also written as CSV with a header under `out`, replacing
     any earlier file.
     """
-    from palletwise.session import workspace
-    from palletwise.sources.sinks import write_rejects
 
     rej = Star(spark, root).loaded.rejects
     write_rejects(rej, out or workspace(spark, "rejects"))
@@ -557,9 +552,6 @@ def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -
 
 def build_storage_costs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Price the latest stock counts into the storage_costs table, replacing the previous one."""
-    from palletwise.schemas import STORAGE_COSTS
-    from palletwise.session import workspace
-    from palletwise.sources.sinks import overwrite
 
     out = out or workspace(spark, "storage_costs")
     overwrite(Star(spark, root).storage_costs, out)
@@ -572,8 +564,6 @@ def latest_stock_counts(spark: SparkSession, root: str, state: str | None = None
     `state` is the current table (none for a first load); the merged table is
     written to `out`, never over the table being read.
     """
-    from palletwise.operators.storage import merge_counts
-    from palletwise.session import workspace
 
     current = spark.read.parquet(state) if state else None
     merged = merge_counts(current, Star(spark, root).table("stock_counts"))
@@ -584,7 +574,6 @@ def latest_stock_counts(spark: SparkSession, root: str, state: str | None = None
 
 def star_tables(star: Star) -> dict[str, DataFrame]:
     """The star schema's tables as they would be published."""
-    from palletwise.plans.ingest import number_lines
 
     return {
         "orders": star.headers,
@@ -604,8 +593,6 @@ def publish_star(spark: SparkSession, root: str, target: str | None = None, stri
     Returns the check table. With violations the targets are left untouched;
     `strict` makes the job raise instead of returning the report.
     """
-    from palletwise.plans.publish import publish
-    from palletwise.session import workspace
 
     base = workspace(spark, "publish")
     return publish(spark, star_tables(Star(spark, root)), f"{base}/staging", target or f"{base}/target", raise_on_violation=strict)
@@ -616,9 +603,6 @@ def publish_star(spark: SparkSession, root: str, target: str | None = None, stri
 
 def delivery_kpis_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running delivery KPIs per region, kept by a restartable stream over the delivery records."""
-    from palletwise.session import workspace
-    from palletwise.sources.tables import stream_path
-    from palletwise.streaming.deliveries import delivery_kpis_table, start_delivery_kpis
 
     star = Star(spark, root)
     work = work or workspace(spark, "delivery_kpis_stream")
@@ -631,9 +615,6 @@ def delivery_kpis_stream(spark: SparkSession, root: str, work: str | None = None
 
 def ingest_export_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the export through cleaning and quarantine; returns the appended clean lines."""
-    from palletwise.session import workspace
-    from palletwise.sources.tables import stream_path
-    from palletwise.streaming.export import ingested_lines, start_export_ingest
 
     star = Star(spark, root)
     work = work or workspace(spark, "ingest_export_stream")
@@ -644,9 +625,6 @@ def ingest_export_stream(spark: SparkSession, root: str, work: str | None = None
 
 def storage_costs_incremental(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep storage costs current from a restartable stream of stock-count batches."""
-    from palletwise.session import workspace
-    from palletwise.sources.tables import stream_path
-    from palletwise.streaming.storage import start_storage_costs, storage_costs_table
 
     star = Star(spark, root)
     work = work or workspace(spark, "storage_costs_incremental")

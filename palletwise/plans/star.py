@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from palletwise.operators.dimensions import calendar
 from palletwise.operators.storage import latest_counts, price_counts, storage_costs
 from palletwise.plans.ingest import IngestResult, ingest, number_lines
-from palletwise.plans.views import delivery_performance, distinct_deliveries, line_money, sales_margin, storage_cost
+from palletwise.plans.views import delivery_performance, distinct_deliveries, sales_margin, storage_cost
 from palletwise.schemas import CALENDAR_END, CALENDAR_START
 from palletwise.session import prepare
 from palletwise.sources.tables import read_export, read_table, spread
@@ -89,15 +89,8 @@ class Star:
         return sales_margin(lines, self.headers, self.customers, self.products, self.calendar)
 
     def sales_with_customer(self) -> DataFrame:
-        """The sales view joined back to customer_id."""
-        df = (
-            self.lines.select("order_id", "product_id", "qty_cartons", "unit_price", "unit_cost")
-            .join(self.headers.select("order_id", "customer_id", "order_date"), "order_id")
-            .join(self.customers.select("customer_id", "region"), "customer_id")
-            .join(self.products.select("product_id"), "product_id")
-            .join(F.broadcast(self.calendar.select(F.col("date").alias("order_date"))), "order_date")
-        )
-        return df.select("customer_id", "region", line_money()["margin"].alias("margin"))
+        """The sales view keeping the ordering customer's id."""
+        return sales_margin(self.lines, self.headers, self.customers, self.products, self.calendar, extra=("customer_id",))
 
     @cached_property
     def performance(self) -> DataFrame:

@@ -42,11 +42,13 @@ def sales_margin(
     customers: DataFrame,
     products: DataFrame,
     calendar: DataFrame,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each order line with its order, customer, product and calendar attributes.
 
     `lines` may lack `order_line_id` (aggregates that never read it skip the
-    numbering); the column is then left out of the result.
+    numbering); the column is then left out of the result. `extra` names
+    joined columns to keep beyond the view's own, such as customer_id.
     """
     keep = [c for c in ("order_line_id", "order_id", "product_id", "qty_cartons", "unit_price", "unit_cost") if c in lines.columns]
     facts = lines.select(*keep)
@@ -58,7 +60,7 @@ def sales_margin(
     )
     money = line_money()
     cols = [money[c].alias(c) if c in money else F.col(c) for c in SALES_COLUMNS if c in money or c in df.columns]
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def delay_hours(delivered: str = "delivered_at", eta: str = "planned_eta") -> F.Column:
