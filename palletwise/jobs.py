@@ -15,7 +15,7 @@ from palletwise.functions.cleaning import canonical_key, clean_money, clean_quan
 from palletwise.functions.screening import sql_verdict
 from palletwise.operators import aggregates as agg
 from palletwise.operators import quality
-from palletwise.operators.dimensions import apply_rates, product_days
+from palletwise.operators.dimensions import apply_rates, orders_with_region as region_orders, product_days
 from palletwise.operators.keys import max_key
 from palletwise.operators.querylog import (
     append_audit,
@@ -34,8 +34,8 @@ from palletwise.plans.ingest import (
     header_conflicts as _header_conflicts,
     key_collisions,
     load_export,
+    match_products as match,
     number_lines,
-    product_lookup,
 )
 from palletwise.plans.publish import publish
 from palletwise.plans.star import Star
@@ -76,8 +76,7 @@ def match_products(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct product spelling in the export, its canonical key and catalogue product."""
     star = Star(spark, root)
     spellings = star.export.filter(F.col("product").isNotNull()).groupBy("product").agg(F.count(F.lit(1)).alias("rows"))
-    keyed = spellings.withColumn("canon", canonical_key("product"))
-    return keyed.join(product_lookup(star.products), "canon", "left").select("product", "canon", "product_id", "rows")
+    return match(spellings, star.products).select("product", "canon", "product_id", "rows")
 
 
 def money_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +123,7 @@ def export_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows per full reject reason, most frequent first."""
-    rej = Star(spark, root).loaded.rejects
-    return rej.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("rows").desc(), "reject_reason")
+    return quality.reason_counts(Star(spark, root).loaded.rejects)
 
 
 # --- Sales ---------------------------------------------------------------------
@@ -226,8 +224,7 @@ def provenance_counts(spark: SparkSession, root: str) -> DataFrame:
 def orders_with_region(spark: SparkSession, root: str, source: str = "accounting_import") -> DataFrame:
     """Orders of one source with the region of their customer."""
     star = Star(spark, root)
-    h = star.headers.filter(F.col("source") == source)
-    return h.join(star.customers.select("customer_id", "region"), "customer_id").select("order_id", "order_date", "customer_id", "region")
+    return region_orders(star.headers, star.customers, source)
 
 
 # --- Catalogue -------------------------------------------------------------------

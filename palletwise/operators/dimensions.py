@@ -82,3 +82,11 @@ def product_days(
     return grid.join(held, ["product_id", "date"], "left").select(
         "product_id", "date", F.coalesce(F.col("held"), F.lit(False)).alias("held")
     )
+
+
+def orders_with_region(orders: DataFrame, customers: DataFrame, source: str) -> DataFrame:
+    """Orders of one source with their customer's region; orders of unknown customers drop."""
+    picked = orders.filter(F.col("source") == source)
+    return picked.join(customers.select("customer_id", "region"), "customer_id").select(
+        "order_id", "order_date", "customer_id", "region"
+    )

@@ -49,6 +49,12 @@ def childless(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     return parent.select(key).distinct().join(child.select(key), key, "left_anti")
 
 
+def reason_counts(rejects: DataFrame) -> DataFrame:
+    """Rejected rows per full reject_reason, most frequent first."""
+    counts = rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.orderBy(F.col("rows").desc(), "reject_reason")
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, rows) per table, repeats included."""
     return _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in tables.items()])

@@ -84,6 +84,11 @@ def clean_export(raw: DataFrame) -> DataFrame:
     )
 
 
+def match_products(df: DataFrame, products: DataFrame, col: str = "product") -> DataFrame:
+    """Add `canon` and the catalogue `product_id` matched on it (NULL when none matches)."""
+    return df.withColumn("canon", canonical_key(col)).join(product_lookup(products), "canon", "left")
+
+
 def flag_export(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Every export row, cleaned, matched to a product and given its reject_reason."""
     matched = clean_export(raw).join(product_lookup(products), "canon", "left")
@@ -104,6 +109,11 @@ def rejects(flagged: DataFrame) -> DataFrame:
     )
 
 
+def quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean lines, rejects): two complementary filters of the flagged rows; nothing is imputed."""
+    return clean_lines(flagged), rejects(flagged)
+
+
 def header_bounds(lines: DataFrame) -> DataFrame:
     """Per order, the lowest and highest customer and date of its lines (one shuffle)."""
     return lines.groupBy("order_id").agg(
@@ -188,8 +198,8 @@ def ingest(raw: DataFrame, products: DataFrame, persist: bool = False) -> Ingest
     flagged = flag_export(raw, products)
     if persist:
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    lines = clean_lines(flagged)
-    return IngestResult(flagged, lines, rejects(flagged), order_headers(lines), load_metrics(flagged))
+    lines, rejected = quarantine(flagged)
+    return IngestResult(flagged, lines, rejected, order_headers(lines), load_metrics(flagged))
 
 
 def load_export(raw: DataFrame, products: DataFrame, out: str, start: int = 0) -> IngestResult:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from palletwise.operators import quality
 from palletwise.plans.ingest import LoadCheckError
+from palletwise.sources.sinks import refresh
 
 PRIMARY_KEYS = {
     "orders": ["order_id"],
@@ -88,6 +89,5 @@ def publish(
         if not raise_on_violation:
             return report
         raise LoadCheckError("publish refused; violations: " + ", ".join(f"{r['check']} {r['detail']}={r['violations']}" for r in failed))
-    for name, df in staged.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    refresh(staged, target)
     return report

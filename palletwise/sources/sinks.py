@@ -37,6 +37,16 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def refresh(frames: Mapping[str, DataFrame], root: str) -> None:
+    """Replace every table under `root` by name, so a rerun over the same input gives the same tables.
+
+    The tables are replaced one after another; a failure part way leaves
+    the earlier ones replaced (a multi-table refresh is not atomic).
+    """
+    for name, df in frames.items():
+        overwrite(df, f"{root.rstrip('/')}/{name}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace only the partitions present in `df`, leaving the others untouched."""
     spark = df.sparkSession
