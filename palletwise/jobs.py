@@ -343,7 +343,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
     """Orphans for the eight foreign keys of the star."""
-    star = Star(spark, root)
+    star = Star(spark, root, snapshot=True)
     stock = star.table("stock_counts")
     return quality.orphan_counts({
         "orders.customer_id": (star.headers, "customer_id", star.customers, "customer_id"),
@@ -359,7 +359,7 @@ def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def view_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Row counts and totals of each metric view against its fact."""
-    star = Star(spark, root)
+    star = Star(spark, root, snapshot=True)
     sales = quality.reconcile("sales_margin", star.lines, star.sales(), lambda df: F.sum("qty_cartons"))
     perf = quality.reconcile("delivery_performance", star.deliveries, star.performance, lambda df: F.count_if(F.col("temp_excursion")))
     storage = quality.reconcile("storage_cost", star.priced_storage, star.storage(), lambda df: F.sum("pallets_stored"))
@@ -376,7 +376,7 @@ def embedding_coverage(spark: SparkSession, root: str, width: int = 384) -> Data
 
 def gold_answers(spark: SparkSession, root: str) -> DataFrame:
     """The ten evaluation measures as (measure, value) rows."""
-    star = Star(spark, root)
+    star = Star(spark, root, snapshot=True)
     return agg.gold_answers(star.sales(), star.performance, star.storage())
 
 
@@ -425,7 +425,7 @@ def grounding_check(spark: SparkSession, root: str) -> DataFrame:
 def enum_domains(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
     """Sorted distinct values of the view columns a question may filter on."""
 
-    star = Star(spark, root)
+    star = Star(spark, root, snapshot=True)
     frames = {"sales_margin": star.sales(), "delivery_performance": star.performance}
     return domains(frames, {"sales_margin": ["category", "channel"], "delivery_performance": ["region"]}, limit)
 
@@ -457,7 +457,7 @@ def answer_questions(spark: SparkSession, root: str, log_path: str | None = None
     folder by default).
     """
 
-    star = Star(spark, root)
+    star = Star(spark, root, snapshot=True)
     runs = star.table("eval_runs")
     # Every statement of the batch reads one written snapshot of the views.
     snapshot = {name: materialize(df, f"views/{name}") for name, df in metric_views(star).items() if not name.startswith("v_")}
@@ -592,7 +592,7 @@ def publish_star(spark: SparkSession, root: str, target: str | None = None, stri
     """
 
     base = workspace(spark, "publish")
-    return publish(spark, star_tables(Star(spark, root)), f"{base}/staging", target or f"{base}/target", raise_on_violation=strict)
+    return publish(spark, star_tables(Star(spark, root, snapshot=True)), f"{base}/staging", target or f"{base}/target", raise_on_violation=strict)
 
 
 # --- Streams ---------------------------------------------------------------------------------

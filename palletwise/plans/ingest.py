@@ -193,13 +193,18 @@ class IngestResult:
     metrics: DataFrame
 
 
+def from_flagged(flagged: DataFrame) -> IngestResult:
+    """Lines, rejects, headers and metrics derived from already flagged export rows."""
+    lines, rejected = quarantine(flagged)
+    return IngestResult(flagged, lines, rejected, order_headers(lines), load_metrics(flagged))
+
+
 def ingest(raw: DataFrame, products: DataFrame, persist: bool = False) -> IngestResult:
     """Clean, match and quarantine the export; derive lines, rejects, headers and metrics."""
     flagged = flag_export(raw, products)
     if persist:
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    lines, rejected = quarantine(flagged)
-    return IngestResult(flagged, lines, rejected, order_headers(lines), load_metrics(flagged))
+    return from_flagged(flagged)
 
 
 def load_export(raw: DataFrame, products: DataFrame, out: str, start: int = 0) -> IngestResult:

@@ -13,20 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palletwise.operators.dimensions import calendar
 from palletwise.operators.storage import latest_counts, price_counts, storage_costs
-from palletwise.plans.ingest import IngestResult, ingest, number_lines
+from palletwise.plans.ingest import IngestResult, flag_export, from_flagged, ingest, number_lines
 from palletwise.plans.views import delivery_performance, distinct_deliveries, sales_margin, storage_cost
 from palletwise.schemas import CALENDAR_END, CALENDAR_START
-from palletwise.session import prepare
+from palletwise.session import materialize, prepare
 from palletwise.sources.tables import read_export, read_table
 
 
 class Star:
     """Raw tables under `root` and the star schema derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, start: str = CALENDAR_START, end: str = CALENDAR_END):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        start: str = CALENDAR_START,
+        end: str = CALENDAR_END,
+        snapshot: bool = False,
+    ):
+        """`snapshot` writes the cleaned export once (checkpoint or shared table), for
+        queries that read lines and headers several times; otherwise every use
+        re-derives them from the raw export."""
         self.spark = prepare(spark)
         self.root = root
         self.start, self.end = start, end
+        self.snapshot = snapshot
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -45,6 +56,8 @@ class Star:
 
     @cached_property
     def loaded(self) -> IngestResult:
+        if self.snapshot:
+            return from_flagged(materialize(flag_export(self.export, self.products), "flagged_export"))
         return ingest(self.export, self.products)
 
     @property
