@@ -54,29 +54,41 @@ def unit_rows(m: np.ndarray) -> np.ndarray:
 
 
 def _topk_rows(qids, qmat, iids, imat, k):
-    """k best (distance, item id) per query row; ties go to the lower item id."""
+    """k best (distance, item id) per query row; ties go to the lower item id.
+
+    Items are put in id order first, so a stable sort on distance breaks ties
+    by id. Rows whose k-th distance is not tied are selected for the whole
+    batch at once; only rows with a tie at the cut are finished one by one.
+    """
     out_q, out_i, out_d = [], [], []
-    inorm = np.linalg.norm(imat, axis=1)
     order = np.argsort(iids, kind="stable")
-    iids, imat, inorm = iids[order], imat[order], inorm[order]
+    iids, imat = iids[order], imat[order]
+    inorm = np.linalg.norm(imat, axis=1)
+    take = min(k, len(iids))
     for lo in range(0, len(qids), _QUERY_BATCH):
         q = qmat[lo:lo + _QUERY_BATCH]
+        ids = qids[lo:lo + _QUERY_BATCH]
         with np.errstate(divide="ignore", invalid="ignore"):
             d = 1.0 - (q @ imat.T) / (np.linalg.norm(q, axis=1)[:, None] * inorm[None, :])
         d = np.where(np.isnan(d), np.inf, d)
-        take = min(k, d.shape[1])
-        for row, qid in enumerate(qids[lo:lo + _QUERY_BATCH]):
-            dr = d[row]
-            if take < len(dr):
-                cut = np.partition(dr, take - 1)[take - 1]
-                cand = np.nonzero(dr <= cut)[0]
-            else:
-                cand = np.arange(len(dr))
-            # Items are in id order, so a stable sort on distance breaks ties by id.
-            best = cand[np.argsort(dr[cand], kind="stable")][:take]
-            out_q.extend([qid] * len(best))
+        cut = np.partition(d, take - 1, axis=1)[:, take - 1] if take < d.shape[1] else np.max(d, axis=1)
+        within = d <= cut[:, None]
+        exact = within.sum(axis=1) == take
+        if exact.any():
+            rows = np.nonzero(exact)[0]
+            cols = np.nonzero(within[rows])[1].reshape(len(rows), take)
+            dist = np.take_along_axis(d[rows], cols, axis=1)
+            rank = np.argsort(dist, axis=1, kind="stable")
+            cols = np.take_along_axis(cols, rank, axis=1)
+            out_q.extend(np.repeat(ids[rows], take).tolist())
+            out_i.extend(iids[cols].ravel().tolist())
+            out_d.extend(np.take_along_axis(dist, rank, axis=1).ravel().tolist())
+        for row in np.nonzero(~exact)[0]:
+            cand = np.nonzero(within[row])[0]
+            best = cand[np.argsort(d[row, cand], kind="stable")][:take]
+            out_q.extend([ids[row]] * len(best))
             out_i.extend(iids[best].tolist())
-            out_d.extend(dr[best].tolist())
+            out_d.extend(d[row, best].tolist())
     dist = np.array(out_d, dtype=np.float64)
     dist[np.isinf(dist)] = np.nan
     return out_q, out_i, dist

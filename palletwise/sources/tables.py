@@ -42,8 +42,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     run every per-row expression alone. On a cluster reading many files the
     scan is already wide and this returns the scan unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def stream_path(root: str, name: str) -> str:

@@ -89,3 +89,14 @@ def test_keyed_update_leaves_other_rows(spark):
     df = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "k long, name string, v int")
     upd = spark.createDataFrame([(2, None), (3, 30)], "k long, v int")
     assert sorted(map(tuple, keyed_update(df, upd, "k", "v").collect())) == [(1, "a", 1), (2, "b", None)]
+
+
+def test_exact_search_with_many_ties_across_chunks_and_blocks(spark):
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(40, 8))
+    # Made-up vectors: every base vector appears several times, so distances tie often.
+    rows = [(i, [float(x) for x in base[i % 40]]) for i in range(1, 301)] + [(301, None), (302, [1.0, 2.0])]
+    items = spark.createDataFrame(rows, "product_id long, embedding array<float>")
+    queries = spark.createDataFrame([(q, [float(x) for x in rng.normal(size=8)]) for q in range(60)], "request_id long, embedding array<float>")
+    got = nearest(items, queries, k=7, query_chunk_rows=13, item_block_rows=50)
+    same_ranking(got, brute_force(items, queries, 7))
