@@ -207,7 +207,7 @@ def approx_nearest(
     i = i.filter(F.size("embedding") == width)
     n_items = i.count()
     lists = lists or max(1, int(round(math.sqrt(n_items))))
-    probes = probes or max(1, math.ceil(lists / 3))
+    probes = probes or max(1, math.ceil(lists / 6))
     model = KMeans(k=lists, seed=seed, distanceMeasure="cosine", featuresCol="features", predictionCol="cluster", maxIter=20).fit(
         i.withColumn("features", array_to_vector("embedding"))
     )
