@@ -132,27 +132,46 @@ def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -
     return _run_sql(spark, statement)
 
 
-def run_statements(spark: SparkSession, views: Mapping[str, DataFrame], statements: DataFrame, col: str = "generated_sql") -> DataFrame:
+def run_statements(
+    spark: SparkSession,
+    views: Mapping[str, DataFrame],
+    statements: DataFrame,
+    col: str = "generated_sql",
+    parallelism: int = 8,
+) -> DataFrame:
     """Screen every statement and run each distinct accepted one over the views.
 
     Returns one row per distinct statement: its verdict, the first result
     cell as text, the result columns, and the error it raised, if any. The
-    distinct statement texts are the only values brought to the driver.
+    distinct statement texts are the only values brought to the driver; the
+    accepted ones run as concurrent Spark jobs from a small thread pool.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     screened = (
         statements.select(F.col(col).alias("sql")).filter(F.col("sql").isNotNull()).distinct()
         .withColumn("verdict", sql_verdict("sql")).withColumn("statement", trimmed_sql(F.col("sql")))
     )
     register_views(spark, views)
-    outcomes = []
-    for row in screened.filter(F.col("verdict") == "accepted").select("sql", "statement").toLocalIterator():
+    accepted = [(r["sql"], r["statement"]) for r in screened.filter(F.col("verdict") == "accepted").select("sql", "statement").toLocalIterator()]
+
+    def run(item):
+        sql, statement = item
         try:
-            result = _run_sql(spark, row["statement"])
+            result = spark.sql(statement)
             first = result.limit(1).collect()
             cell = None if not first or first[0][0] is None else str(first[0][0])
-            outcomes.append((row["sql"], cell, list(result.columns), None))
+            return sql, cell, list(result.columns), None
         except Exception as exc:  # a failing statement is an outcome to audit, not a job failure
-            outcomes.append((row["sql"], None, None, str(exc).splitlines()[0][:500]))
+            return sql, None, None, str(exc).splitlines()[0][:500]
+
+    previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            outcomes = list(pool.map(run, accepted))
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", previous)
     ran = spark.createDataFrame(outcomes, "sql string, got string, columns array<string>, error string")
     return screened.drop("statement").join(ran, "sql", "left").withColumn(
         "error", F.when(F.col("verdict") != "accepted", F.concat(F.lit("rejected: "), F.col("verdict"))).otherwise(F.col("error"))
