@@ -100,3 +100,14 @@ def test_exact_search_with_many_ties_across_chunks_and_blocks(spark):
     queries = spark.createDataFrame([(q, [float(x) for x in rng.normal(size=8)]) for q in range(60)], "request_id long, embedding array<float>")
     got = nearest(items, queries, k=7, query_chunk_rows=13, item_block_rows=50)
     same_ranking(got, brute_force(items, queries, 7))
+
+
+def test_text_search_end_to_end_ranks_matching_names_first(spark, scratch):
+    root = data_dir("sf0.01")
+    stored = jobs.embed_products(spark, root, f"{scratch}/products")
+    products = stored.join(read_table(spark, root, "products").select("product_id", "product_name"), "product_id")
+    # A made-up search text, encoded with the same encoder as the catalogue.
+    texts = spark.createDataFrame([(1, "mango, a tropical product")], "request_id long, query_text string")
+    queries = embed(texts, "query_text", lambda: HashingEncoder(384))
+    top = nearest(products, queries, k=3).join(products.select("product_id", "product_name"), "product_id").collect()
+    assert len(top) == 3 and all("mango" in r.product_name.lower() for r in top)
