@@ -3,7 +3,8 @@
 One projection cleans every export row and a lookup join on the canonical
 key finds its product. Every later output -- clean lines, rejects, headers,
 load metrics -- is a filter or aggregate of that one flagged frame, so a load
-scans the export once when the frame is persisted.
+cleans the export once: `load_export` writes the flagged frame to the shared
+checkpoint location and derives every output from that copy.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from palletwise.functions.cleaning import (
     reject_reason,
 )
 from palletwise.operators.keys import assign_keys
+from palletwise.session import materialize
 
 LINE_COLUMNS = ["order_id", "customer_id", "order_date", "product_id", "qty_cartons", "unit_price", "unit_cost"]
 REJECT_COLUMNS = [
@@ -218,15 +220,15 @@ def load_export(raw: DataFrame, products: DataFrame, out: str, start: int = 0) -
     """
     if key_collisions(products).limit(1).count():
         raise LoadCheckError("catalogue products share a canonical key")
-    result = ingest(raw, products, persist=True)
-    try:
-        if header_bounds(result.lines).filter(_disagrees()).limit(1).count():
-            raise LoadCheckError("clean lines of an order disagree on customer or date")
-        result.rejects.write.mode("overwrite").option("header", True).csv(f"{out}/rejects")
-        result.headers.write.mode("overwrite").parquet(f"{out}/orders")
-        lines = number_lines(result.lines, start).select("order_line_id", "order_id", "product_id", "qty_cartons", "unit_price", "unit_cost")
-        lines.write.mode("overwrite").parquet(f"{out}/order_lines")
-        result.metrics.write.mode("overwrite").parquet(f"{out}/load_metrics")
-    finally:
-        result.flagged.unpersist()
+    # The flagged rows are written once to the shared checkpoint location, so every
+    # output below reads them back instead of re-cleaning the export, even after an
+    # executor is lost.
+    result = from_flagged(materialize(flag_export(raw, products), "flagged_export"))
+    if header_bounds(result.lines).filter(_disagrees()).limit(1).count():
+        raise LoadCheckError("clean lines of an order disagree on customer or date")
+    result.rejects.write.mode("overwrite").option("header", True).csv(f"{out}/rejects")
+    result.headers.write.mode("overwrite").parquet(f"{out}/orders")
+    lines = number_lines(result.lines, start).select("order_line_id", "order_id", "product_id", "qty_cartons", "unit_price", "unit_cost")
+    lines.write.mode("overwrite").parquet(f"{out}/order_lines")
+    result.metrics.write.mode("overwrite").parquet(f"{out}/load_metrics")
     return result
