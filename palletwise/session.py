@@ -42,6 +42,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 _SHIPPED: set[str] = set()
+# Set to "false" where the package is installed on every executor.
+SHIP_CONF = "spark.palletwise.shipPackage"
 
 
 def ship_package(spark: SparkSession, package: str | None = None) -> None:
@@ -49,8 +51,11 @@ def ship_package(spark: SparkSession, package: str | None = None) -> None:
 
     Pandas UDFs are unpickled on executors, which need the package. Where it
     is not installed there, the driver's copy is zipped once and shipped with
-    `addPyFile`, Spark's own file distribution.
+    `addPyFile`, Spark's own file distribution. Setting
+    `spark.palletwise.shipPackage=false` turns this off.
     """
+    if spark.conf.get(SHIP_CONF, "true").lower() == "false":
+        return
     sc = spark.sparkContext
     package = package or os.path.dirname(os.path.abspath(__file__))
     key = f"{sc.applicationId}:{package}"
