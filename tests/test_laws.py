@@ -5,7 +5,6 @@ import random
 import string
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from palletwise.functions.cleaning import canonical_key, clean_money, parse_date
 from palletwise.__main__ import job_names
