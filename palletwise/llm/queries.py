@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from palletwise.llm import decontaminate, html_text, labelled_pages, piece_codec, quality_rules, secret_scan, sharding, simhash, toxicity, url_filter
+from palletwise.llm import decontaminate, html_text, labelled_pages, passage_dedup, piece_codec, quality_rules, secret_scan, sharding, simhash, toxicity, url_filter
 from palletwise.session import prepare
 
 SHARDS = 24
@@ -133,3 +133,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = table(spark, root, "pages").select("page_id", "url", "html")
     found = html_text.extract(pages, html_text.train(labelled_pages.PAGES))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    cut = passage_dedup.remove_repeated_passages(table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
