@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -25,6 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write `df` once as files bucketed by `key`, so that later joins on `key` leave it where it is."""
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    table = f"{name}_{uuid.uuid4().hex}"
+    df.write.bucketBy(parts, key).option("path", workspace(spark, name)).saveAsTable(table)
+    return spark.table(table)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -7,9 +7,10 @@ each text many times over the network, so the work narrows in steps:
 1. Documents are packed into blocks of a few megabytes, which are written once.
 2. Every window of `LENGTH` bytes has an anchor, its smallest `GRAM`-byte string
    by hash. Equal windows have equal anchors, and neighbouring windows mostly
-   share one. Each block reports its distinct anchors, and only anchors that
-   occur in several documents stay.
-3. The text around those anchors is sorted in suffix order. A suffix whose
+   share one. Each block reports the distinct texts around its anchors as
+   hashes. A text that an earlier document holds whole is settled by that; texts
+   that share an anchor and differ need comparing.
+3. Those texts are sorted in suffix order. A suffix whose
    previous or next smaller position in that order (smaller by document) shares
    at least `LENGTH` bytes has an earlier match.
 4. The blocks take the matches back and cut the covered bytes.
@@ -30,12 +31,12 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from palletwise.llm.common import stored
+from palletwise.llm.common import stored, stored_by
 
 LENGTH = 50
 GRAM = 16
 BLOCK_BYTES = 2 << 20
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 LAST = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.int64).astype(np.uint64)
@@ -160,47 +161,57 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
 
 
 def _report_anchors(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Each block's distinct anchors with their smallest and largest document, by bucket."""
+    """Each block's distinct texts around anchors, as hashes with their first document, by bucket of anchors."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, data in zip(batch["block"], batch["data"]):
                 keys, ends, text = _open(data)
-                first, _, anchor, _ = anchors(text, ends)
-                hashes, lo, hi, _ = _distinct(anchor, keys[np.searchsorted(ends, first, side="right")])
-                rows = [(b, block, _pack(hashes[i], lo[i], hi[i] - lo[i])) for b, i in _by_bucket(hashes, buckets)]
+                first, _, anchor, content = anchors(text, ends)
+                contents, lo, _, at = _distinct(content, keys[np.searchsorted(ends, first, side="right")])
+                order = np.argsort(anchor[at])
+                anchor, contents, lo = anchor[at][order], contents[order], lo[order]
+                short = anchor.astype(np.uint32)
+                rows = [(b, block, _pack(short[i], contents[i], lo[i])) for b, i in _by_bucket(anchor, buckets)]
                 yield pd.DataFrame(rows, columns=["bucket", "block", "data"])
 
     return blocks.select("block", "data").mapInPandas(run, PACKED)
 
 
-def _shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
-    """For each block, its anchors that occur in more than one document."""
-    parts = [_unpack(d, np.uint64, np.int64, np.int64) for d in group["data"]]
-    hashes = np.concatenate([p[0] for p in parts])
-    lows = np.concatenate([p[1] for p in parts])
-    highs = lows + np.concatenate([p[2] for p in parts])
-    order = np.argsort(hashes, kind="stable")
-    starts = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
-    shared = np.minimum.reduceat(lows[order], starts) != np.maximum.reduceat(highs[order], starts)
-    keep = np.zeros(len(hashes), bool)
-    keep[order] = np.repeat(shared, np.diff(np.append(starts, len(order))))
-    kept = np.split(keep, np.cumsum([len(p[0]) for p in parts])[:-1])
-    rows = [(b, k, _pack(p[0][i])) for b, k, p, i in zip(group["bucket"], group["block"], parts, kept) if i.any()]
+def _judge_anchors(group: pd.DataFrame) -> pd.DataFrame:
+    """For each block, the texts that an earlier document holds whole, and those to compare in full.
+
+    Texts need comparing if they share an anchor and differ. Only the low half
+    of an anchor's hash is at hand; a chance match costs a comparison.
+    """
+    parts = [_unpack(d, np.uint32, np.uint64, np.int64) for d in group["data"]]
+    anchor, content, lo = (np.concatenate([p[i] for p in parts]) for i in range(3))
+    contents, firsts, _, at = _distinct(content, lo)
+    number = np.searchsorted(contents, content)
+    _, kind, count = np.unique(anchor[at], return_inverse=True, return_counts=True)
+    whole = firsts[number] < lo
+    compare = (count[kind] > 1)[number] & ~whole
+    rows, done = [], 0
+    for bucket, block, p in zip(group["bucket"], group["block"], parts):
+        mine = slice(done, done + len(p[0]))
+        done += len(p[0])
+        if whole[mine].any() or compare[mine].any():
+            rows.append((bucket, block, _pack(content[mine][whole[mine]], content[mine][compare[mine]])))
     return pd.DataFrame(rows, columns=["bucket", "block", "data"])
 
 
-def _shared_runs(data: bytes, shared: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Keys, ends and text of a block, and the runs (first, last, anchor, content, document) at shared anchors."""
-    keys, ends, text = _open(data)
-    first, last, anchor, content = anchors(text, ends)
-    wanted = np.sort(np.concatenate([_unpack(s, np.uint64)[0] for s in shared])) if len(shared) else np.array([], np.uint64)
-    if len(wanted) and len(anchor):
-        hit = wanted[np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)] == anchor
-    else:
-        hit = np.zeros(len(anchor), bool)
-    first, last, anchor, content = first[hit], last[hit], anchor[hit], content[hit]
-    return keys, ends, text, first, last, anchor, content, keys[np.searchsorted(ends, first, side="right")]
+def _judged(judged: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of a block's texts found whole in earlier documents, and of those to compare."""
+    parts = [_unpack(j, np.uint64, np.uint64) for j in ([] if judged is None else judged)]
+    none = np.array([], np.uint64)
+    return np.sort(np.concatenate([none, *(p[0] for p in parts)])), np.sort(np.concatenate([none, *(p[1] for p in parts)]))
+
+
+def _among(values: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted array `ranked`."""
+    if not len(ranked):
+        return np.zeros(len(values), bool)
+    return ranked[np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)] == values
 
 
 def _pieces(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -209,17 +220,25 @@ def _pieces(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return text[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)]
 
 
+def _runs_in(text: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    """The runs of `anchors` whose text hash is among the sorted `wanted`."""
+    runs = anchors(text, ends)
+    hit = _among(runs[3], wanted)
+    return [r[hit] for r in runs]
+
+
 def _report_texts(joined: DataFrame, buckets: int) -> DataFrame:
-    """Each block's distinct texts around shared anchors, with their first document, by bucket."""
+    """Each block's distinct texts to compare, with their first document, by bucket of anchors."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, data, shared in zip(batch["block"], batch["data"], batch["shared"]):
-                _, _, text, first, last, anchor, content, owner = _shared_runs(data, shared)
-                contents, lo, _, at = _distinct(content, owner)
+            for block, data, judged in zip(batch["block"], batch["data"], batch["judged"]):
+                keys, ends, text = _open(data)
+                first, last, anchor, content = _runs_in(text, ends, _judged(judged)[1])
+                contents, lo, _, at = _distinct(content, keys[np.searchsorted(ends, first, side="right")])
                 sizes = last[at] - first[at] + LENGTH
                 rows = [
-                    (b, block, _pack(anchor[at[i]], contents[i], lo[i], sizes[i], _pieces(text, first[at[i]], sizes[i])))
+                    (b, block, _pack(contents[i], lo[i], sizes[i], _pieces(text, first[at[i]], sizes[i])))
                     for b, i in _by_bucket(anchor[at], buckets)
                 ]
                 yield pd.DataFrame(rows, columns=["bucket", "block", "data"])
@@ -254,41 +273,29 @@ def earlier_matches(text: np.ndarray, starts: np.ndarray, owner: np.ndarray) ->
 
 
 def _match_texts(group: pd.DataFrame) -> pd.DataFrame:
-    """For each block, the texts with windows that an earlier document of another block holds."""
-    parts = [_unpack(d, np.uint64, np.uint64, np.int64, np.int64, np.uint8) for d in group["data"]]
-    anchor, content, lo, sizes = (np.concatenate([p[i] for p in parts]) for i in range(4))
-    text = np.concatenate([p[4] for p in parts])
-    begins = np.cumsum(sizes) - sizes
-    # Each distinct text enters the suffix order once, for its first document.
-    _, firsts, _, at = _distinct(content, lo)
-    number = np.searchsorted(content[at], content)
-    alone = np.unique(anchor[at], return_inverse=True, return_counts=True)
-    several = alone[2][alone[1]] > 1
-    counts = np.where(several, sizes[at] - LENGTH + 1, 0)
+    """For each block, a flag for each window of the compared texts: whether an earlier document holds it."""
+    parts = [_unpack(d, np.uint64, np.int64, np.int64, np.uint8) for d in group["data"]]
+    content, lo, sizes, text = (np.concatenate([p[i] for p in parts]) for i in range(4))
+    counts = sizes - LENGTH + 1
     ends = np.cumsum(counts)
-    starts = np.arange(counts.sum()) + np.repeat(begins[at] - ends + counts, counts)
-    matched = earlier_matches(text, starts, np.repeat(firsts, counts))
+    starts = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - ends + counts, counts)
+    matched = earlier_matches(text, starts, np.repeat(lo, counts))
+    hits = np.add.reduceat(matched, ends - counts, dtype=np.int64) > 0
     rows, done = [], 0
     for bucket, block, p in zip(group["bucket"], group["block"], parts):
         mine = slice(done, done + len(p[0]))
         done += len(p[0])
-        n, whole = number[mine], firsts[number[mine]] < lo[mine]
-        windows = sizes[mine] - LENGTH + 1
-        some = np.where(whole, 0, counts[n])
-        flags = matched[np.arange(some.sum()) + np.repeat(ends[n] - counts[n] - np.cumsum(some) + some, some)]
-        # One flag for a text found whole in an earlier document, else one for each window.
-        hits = np.zeros(len(n), np.int64)
-        np.add.at(hits, np.repeat(np.arange(len(n)), some), flags)
-        send = whole | (hits > 0)
-        if send.any():
-            lengths = np.where(whole, 0, windows)[send]
-            rows.append((bucket, block, _pack(content[mine][send], lengths, flags[np.repeat(send, some)])))
+        if (hit := hits[mine]).any():
+            flags = matched[ends[mine][0] - counts[mine][0] : ends[mine][-1]]
+            rows.append((bucket, block, _pack(content[mine][hit], counts[mine][hit], flags[np.repeat(hit, counts[mine])])))
     return pd.DataFrame(rows, columns=["bucket", "block", "data"])
 
 
-def _cut(data: bytes, shared: list[bytes], matches: list[bytes]) -> Iterator[tuple]:
+def _cut(data: bytes, judged: list[bytes] | None, matches: list[bytes] | None) -> Iterator[tuple]:
     """(key, bytes, removed, spans, kept text) of each document of a block."""
-    keys, ends, text, first, last, _, content, owner = _shared_runs(data, shared)
+    keys, ends, text = _open(data)
+    first, last, _, content = anchors(text, ends)
+    owner = keys[np.searchsorted(ends, first, side="right")]
     change = np.zeros(len(text) + 1, np.int32)
 
     def cover(starts: np.ndarray, stops: np.ndarray) -> None:
@@ -297,22 +304,19 @@ def _cut(data: bytes, shared: list[bytes], matches: list[bytes]) -> Iterator[tup
 
     if len(first):
         contents, lo, _, _ = _distinct(content, owner)
-        later = owner > lo[np.searchsorted(contents, content)]
-        found = [_unpack(m, np.uint64, np.int64, np.bool_) for m in matches]
-        if found:
-            known, lengths, flags = (np.concatenate([f[i] for f in found]) for i in range(3))
-            begins = np.cumsum(lengths) - lengths
+        later = (owner > lo[np.searchsorted(contents, content)]) | _among(content, _judged(judged)[0])
+        cover(first[later], last[later] + LENGTH)
+        if matches is not None and len(matches):
+            found = [_unpack(m, np.uint64, np.int64, np.bool_) for m in matches]
+            known, counts, flags = (np.concatenate([f[i] for f in found]) for i in range(3))
             order = np.argsort(known)
-            at = order[np.minimum(np.searchsorted(known[order], content), len(known) - 1)]
-            has = known[at] == content
-            later |= has & (lengths[at] == 0)
-            part = np.flatnonzero(has & ~later)
-            n = lengths[at[part]]
+            part = np.flatnonzero(_among(content, known[order]) & ~later)
+            at = order[np.searchsorted(known[order], content[part])]
+            n = counts[at]
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            hit = flags[np.repeat(begins[at[part]], n) + step]
+            hit = flags[np.repeat((np.cumsum(counts) - counts)[at], n) + step]
             starts = (np.repeat(first[part], n) + step)[hit]
             cover(starts, starts + LENGTH)
-        cover(first[later], last[later] + LENGTH)
     gone = np.cumsum(change[:-1]) > 0
     begin = 0
     for key, end in zip(keys.tolist(), ends.tolist()):
@@ -330,23 +334,22 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     other. NULL and empty texts have no bytes. Strings are compared as they
     stand in the input, not in what is left of it.
     """
-    blocks = stored(pack_blocks(docs, key, text), "text_blocks")
+    blocks = stored_by(pack_blocks(docs, key, text), "block", "text_blocks")
     total = blocks.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, -(-int(total) // BUCKET_BYTES))
-    shared = _report_anchors(blocks, buckets).groupBy("bucket").applyInPandas(_shared_anchors, PACKED)
-    shared = stored(shared.groupBy("block").agg(F.collect_list("data").alias("shared")), "shared_anchors")
-    reported = _report_texts(blocks.select("block", "data").join(shared, "block"), buckets)
-    matches = reported.groupBy("bucket").applyInPandas(_match_texts, PACKED)
+    judged = _report_anchors(blocks, buckets).groupBy("bucket").applyInPandas(_judge_anchors, PACKED)
+    judged = stored(judged.groupBy("block").agg(F.collect_list("data").alias("judged")), "judged_anchors")
+    texts = _report_texts(blocks.select("block", "data").join(judged, "block"), buckets)
+    matches = texts.groupBy("bucket").applyInPandas(_match_texts, PACKED)
     matches = matches.groupBy("block").agg(F.collect_list("data").alias("matches"))
-    returned = shared.join(matches, "block", "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for data, s, m in zip(batch["data"], batch["shared"], batch["matches"]):
-                rows = list(_cut(data, [] if s is None else s, [] if m is None else m))
+            for data, j, m in zip(batch["data"], batch["judged"], batch["matches"]):
+                rows = list(_cut(data, j, m))
                 yield pd.DataFrame(rows, columns=["key", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"key": "Int64"})
 
-    cut = blocks.select("block", "data").join(returned, "block", "left").mapInPandas(
+    cut = blocks.select("block", "data").join(judged, "block", "left").join(matches, "block", "left").drop("block").mapInPandas(
         run, "key long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
     return cut.withColumnRenamed("key", key)
