@@ -25,6 +25,10 @@ TOKEN_SPLIT = r"[^a-z0-9]+"
 READ_DECIMAL = "decimal(38,18)"
 
 
+# A month name, a day of one or two digits and a four-digit year.
+LONG_SHAPE = r"\A\p{Alpha}+ [0-9]{1,2}, [0-9]{4}\z"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -42,7 +46,7 @@ def parse_date(col: Column | str, style: Column | None = None) -> Column:
     return (
         F.when(style == "iso", F.try_to_date(c, DATE_FORMATS["iso"]))
         .when(style == "slash", F.try_to_date(c, DATE_FORMATS["slash"]))
-        .otherwise(F.try_to_date(c, DATE_FORMATS["long"]))
+        .when(c.rlike(LONG_SHAPE), F.try_to_date(c, DATE_FORMATS["long"]))
     )
 
 

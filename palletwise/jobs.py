@@ -9,6 +9,7 @@ warehouse) directory and return what they read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from palletwise.functions.cleaning import canonical_key, clean_money, clean_quantity, date_style, parse_date
@@ -462,25 +463,32 @@ def answer_questions(spark: SparkSession, root: str, log_path: str | None = None
     # Every statement of the batch reads one written snapshot of the views.
     snapshot = {name: materialize(df, f"views/{name}") for name, df in metric_views(star).items() if not name.startswith("v_")}
     views = {**snapshot, **{f"v_{name}": df for name, df in snapshot.items()}}
-    outcome = run_statements(spark, views, runs)
+    outcome = run_statements(spark, views, runs, workspace(spark, "answers"))
     asked = runs.select("run_id", "ran_at", "question", "model", "generated_sql").join(
         outcome.select(F.col("sql").alias("generated_sql"), "columns", F.col("error").alias("error")), "generated_sql", "left"
     )
     asked = asked.withColumn("error", F.when(F.col("generated_sql").isNull(), F.lit("no statement generated")).otherwise(F.col("error")))
-    records = audit_records(asked, max_key(star.table("query_audit"), "id"))
+    return _append(spark, asked, star.table("query_audit"), log_path)
+
+
+def _append(spark: SparkSession, runs: DataFrame, audit: DataFrame, log_path: str | None) -> DataFrame:
+    """Audit `runs` in the log at `log_path`, after the highest id so far; returns the new rows only."""
     log_path = log_path or workspace(spark, "query_audit")
-    append_audit(records, log_path)
-    return spark.read.parquet(log_path)
+    last = max_key(audit, "id")
+    try:
+        last = max(last, max_key(spark.read.schema(QUERY_AUDIT).parquet(log_path), "id"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    append_audit(audit_records(runs, last), log_path)
+    return spark.read.schema(QUERY_AUDIT).parquet(log_path).filter(F.col("id") > last)
 
 
 def audit_append(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """Append one audit entry per evaluation run, continuing the log's ids; returns the new rows."""
 
     star = Star(spark, root)
-    records = audit_records(star.table("eval_runs"), max_key(star.table("query_audit"), "id"))
-    log_path = log_path or workspace(spark, "query_audit")
-    append_audit(records, log_path)
-    return spark.read.schema(QUERY_AUDIT).parquet(log_path)
+    return _append(spark, star.table("eval_runs"), star.table("query_audit"), log_path)
 
 
 # --- Vectors -------------------------------------------------------------------------------
@@ -496,6 +504,20 @@ def search_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     )
 
 
+def search_products_by_text(spark: SparkSession, root: str, k: int = 5, encoder_factory=None) -> DataFrame:
+    """The k products whose sentences best fit each typed search text, both encoded by one encoder."""
+
+    star = Star(spark, root)
+    factory = encoder_factory or (lambda: HashingEncoder(384))
+    sentences = star.products.select("product_id", product_sentence().alias("product_text"))
+    products = embed(sentences, "product_text", factory).select("product_id", "embedding")
+    requests = embed(star.table("search_requests").select("request_id", "query_text"), "query_text", factory)
+    ranked = nearest(products, requests.select("request_id", "embedding"), k)
+    return ranked.join(star.products.select("product_id", "product_name", "category", "brand"), "product_id").select(
+        "request_id", "rank", "product_id", "product_name", "category", "brand", "distance"
+    )
+
+
 def approx_nearest_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k nearest products per request through a k-means inverted-file index."""
 

@@ -7,7 +7,9 @@ statement at a time, because a SQL text can only be planned by the session.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -22,11 +24,6 @@ FIGURE = r"\d[\d,]*\.?\d*"
 SCORE_TOLERANCE = "0.01"
 
 
-def screen(statements: DataFrame, col: str = "generated_sql") -> DataFrame:
-    """Statements with their read-only verdict."""
-    return statements.withColumn("verdict", sql_verdict(col))
-
-
 def recent(audit: DataFrame, k: int = 10) -> DataFrame:
     """The k newest log rows, ties to the higher id, with parsed details."""
     details = F.from_json("details", DETAILS_SCHEMA)
@@ -40,11 +37,13 @@ def recent(audit: DataFrame, k: int = 10) -> DataFrame:
 def audit_records(runs: DataFrame, last_id: int) -> DataFrame:
     """Audit rows for asked questions, numbered after the log's highest id.
 
-    Success keeps the SQL and records {"kind":"sql"}; failure keeps the error
-    and stores NULL SQL and details. Result rows are never stored.
+    Success keeps the SQL and records {"kind":"sql"}, with the result's column
+    names if `runs` has `columns`; failure keeps the error and stores NULL SQL
+    and details. Result rows are never stored.
     """
     failed = F.col("error").isNotNull()
-    details = F.to_json(F.struct(F.lit("sql").alias("kind")))
+    named = ["columns"] if "columns" in runs.columns else []
+    details = F.to_json(F.struct(F.lit("sql").alias("kind"), *named))
     rows = runs.select(
         "run_id",
         F.col("ran_at").alias("asked_at"),
@@ -104,75 +103,79 @@ def enum_domains(frames: Mapping[str, DataFrame], columns: Mapping[str, list[str
     return kept.groupBy("view_name", "column_name").agg(F.array_sort(F.collect_list("value")).alias("values"))
 
 
-def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
+# Functions that call code outside the query.
+OUTSIDE_CALL = re.compile(r"\b(reflect|java_method|try_reflect)`?\s*\(", re.I)
+RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
+
+
+def view_session(spark: SparkSession, views: Mapping[str, DataFrame]) -> SparkSession:
+    """A session of its own that sees the views, with direct file reads off; the caller's stays as it is."""
+    own = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        own.conf.set(key, spark.conf.get(key))
+    own.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, df in views.items():
-        df.createOrReplaceTempView(name)
+        # A view belongs to the session that its DataFrame was made in, so the plan moves over.
+        moved = own._jvm.org.apache.spark.sql.classic.Dataset.ofRows(own._jsparkSession, df._jdf.logicalPlan())
+        DataFrame(moved, own).createOrReplaceTempView(name)
+    return own
 
 
-def _run_sql(spark: SparkSession, statement: str) -> DataFrame:
-    """Plan a screened statement with direct file reads disabled while it is analysed."""
-    previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
-    spark.conf.set("spark.sql.runSQLOnFiles", "false")
-    try:
-        return spark.sql(statement)
-    finally:
-        spark.conf.set("spark.sql.runSQLOnFiles", previous)
+def plan_statement(session: SparkSession, views: Mapping[str, DataFrame], statement: str) -> DataFrame:
+    """Plan a screened statement that reads nothing but `views` and calls no outside code."""
+    if OUTSIDE_CALL.search(statement):
+        raise ValueError("the statement calls outside code")
+    parsed = session._jsparkSession.sessionState().sqlParser().parsePlan(statement).treeString()
+    other = sorted({r for r in RELATION.findall(parsed) if r.lower() not in views})
+    if other:
+        raise ValueError(f"the statement reads other relations than the views: {', '.join(other)}")
+    return session.sql(statement)
 
 
 def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Run one screened SELECT over the registered views.
-
-    The statement must pass the read-only screen, and direct file reads are
-    disabled while it is analysed. Access control stays with the deployment.
-    """
+    """Run one screened SELECT over the given views and nothing else."""
     verdict, statement = spark.range(1).select(sql_verdict(F.lit(sql)), trimmed_sql(F.lit(sql))).first()
     if verdict != "accepted":
         raise ValueError(f"statement rejected by the read-only screen: {verdict}")
-    register_views(spark, views)
-    return _run_sql(spark, statement)
+    return plan_statement(view_session(spark, views), views, statement)
 
 
 def run_statements(
     spark: SparkSession,
     views: Mapping[str, DataFrame],
     statements: DataFrame,
+    out: str,
     col: str = "generated_sql",
     parallelism: int = 8,
 ) -> DataFrame:
-    """Screen every statement and run each distinct accepted one over the views.
+    """Screen every statement and run each distinct accepted one over the views, to its end.
 
-    Returns one row per distinct statement: its verdict, the first result
-    cell as text, the result columns, and the error it raised, if any. The
-    distinct statement texts are the only values brought to the driver; the
-    accepted ones run as concurrent Spark jobs from a small thread pool.
+    Each result is written under `out`, in a folder of its own, with its columns
+    named c0, c1 and so on. Returns one row per distinct statement: its verdict,
+    the result's folder and column names, and the whole error it raised, if
+    any. Statement texts and outcomes are the only values brought to the driver;
+    the statements run as concurrent Spark jobs from a small thread pool.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     screened = (
         statements.select(F.col(col).alias("sql")).filter(F.col("sql").isNotNull()).distinct()
         .withColumn("verdict", sql_verdict("sql")).withColumn("statement", trimmed_sql(F.col("sql")))
     )
-    register_views(spark, views)
-    accepted = [(r["sql"], r["statement"]) for r in screened.filter(F.col("verdict") == "accepted").select("sql", "statement").toLocalIterator()]
+    session = view_session(spark, views)
+    accepted = screened.filter(F.col("verdict") == "accepted").select("sql", "statement").collect()
 
     def run(item):
-        sql, statement = item
+        number, (sql, statement) = item
+        folder = f"{out}/{number}"
         try:
-            result = spark.sql(statement)
-            first = result.limit(1).collect()
-            cell = None if not first or first[0][0] is None else str(first[0][0])
-            return sql, cell, list(result.columns), None
+            result = plan_statement(session, views, statement)
+            result.toDF(*[f"c{i}" for i in range(len(result.columns))]).write.parquet(folder)
+            return sql, folder, list(result.columns), None
         except Exception as exc:  # a failing statement is an outcome to audit, not a job failure
-            return sql, None, None, str(exc).splitlines()[0][:500]
-
-    previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
-    spark.conf.set("spark.sql.runSQLOnFiles", "false")
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            outcomes = list(pool.map(run, accepted))
-    finally:
-        spark.conf.set("spark.sql.runSQLOnFiles", previous)
-    ran = spark.createDataFrame(outcomes, "sql string, got string, columns array<string>, error string")
+            return sql, None, None, str(exc)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes = list(pool.map(run, enumerate(accepted)))
+    ran = spark.createDataFrame(outcomes, "sql string, result string, columns array<string>, error string")
     return screened.drop("statement").join(ran, "sql", "left").withColumn(
         "error", F.when(F.col("verdict") != "accepted", F.concat(F.lit("rejected: "), F.col("verdict"))).otherwise(F.col("error"))
     )

@@ -145,13 +145,16 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def order_headers(lines: DataFrame, source: str = IMPORT_SOURCE, status: str = IMPORT_STATUS) -> DataFrame:
-    """One header per order with a clean line; disagreeing lines fail the query."""
+    """One header per order with a clean line; disagreeing lines fail the query.
+
+    The check is a filter, so it runs whichever columns a caller keeps.
+    """
     guard = F.raise_error(F.concat(F.lit("order lines disagree on customer or date, order "), F.col("order_id").cast("string")))
-    checked = F.when(_disagrees(), guard)
-    return header_bounds(lines).select(
+    agreed = F.when(_disagrees(), guard.cast("boolean")).otherwise(F.lit(True))
+    return header_bounds(lines).filter(agreed).select(
         "order_id",
-        F.coalesce(checked, F.col("_c_lo")).cast("bigint").alias("customer_id"),
-        F.coalesce(checked, F.col("_d_lo")).cast("date").alias("order_date"),
+        F.col("_c_lo").cast("bigint").alias("customer_id"),
+        F.col("_d_lo").cast("date").alias("order_date"),
         F.lit(source).alias("source"),
         F.lit(status).alias("status"),
     )

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 from palletwise.schemas import RAW_TABLES
 
 
+EXPORT_PARTITIONS = "spark.palletwise.exportPartitions"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -31,23 +34,14 @@ def read_table(
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
-    """The accounting export with every cell as text (explicit schema, no inference)."""
-    return spread(read_table(spark, root, "export_rows"))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session can run at once.
+    """The accounting export with every cell as text (explicit schema, no inference).
 
-    A table stored as a few large row groups scans in a few tasks, which then
-    run every per-row expression alone. On a cluster reading many files the
-    scan is already wide and this returns the scan unchanged.
+    Its rows are costly to clean. Where the table is a few large row groups,
+    set `spark.palletwise.exportPartitions` to deal them out to that many tasks.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(target) if splits < target else df
+    export = read_table(spark, root, "export_rows")
+    parts = int(spark.conf.get(EXPORT_PARTITIONS, "0"))
+    return export.repartition(parts) if parts > 0 else export
 
 
 def stream_path(root: str, name: str) -> str:

@@ -57,7 +57,7 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]
             shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{{{_NS['m']}}}si")]
         path = _sheet_path(zf, sheet)
         if path is None:
-            return
+            raise ValueError(f"no sheet named {sheet!r}")
         root = ET.fromstring(zf.read(path))
         for row in root.iter(f"{{{_NS['m']}}}row"):
             cells: dict[int, str] = {}
@@ -83,18 +83,24 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]
 def parse_workbook(content: bytes, name: str, columns: Sequence[str], sheet: str, skip_rows: int) -> pd.DataFrame:
     """Rows after the header of one workbook, as text in the requested `columns`."""
     header: dict[str, int] | None = None
+    try:
+        rows = list(sheet_rows(content, sheet))
+    except ValueError as e:
+        raise ValueError(f"{name}: {e}") from e
     out = {c: [] for c in columns}
     out["source_file"], out["sheet_row"] = [], []
-    for number, cells in sheet_rows(content, sheet):
+    for number, cells in rows:
         if number <= skip_rows:
             continue
         if header is None:
             header = {text: col for col, text in cells.items()}
+            if missing := [c for c in columns if c not in header]:
+                raise ValueError(f"{name}: no column {', '.join(missing)} in sheet {sheet!r}")
             continue
         if not cells:
             continue
         for c in columns:
-            out[c].append(cells.get(header[c]) if c in header else None)
+            out[c].append(cells.get(header[c]))
         out["source_file"].append(name)
         out["sheet_row"].append(number)
     return pd.DataFrame(out)
@@ -108,7 +114,11 @@ def read_workbooks(
     skip_rows: int = 2,
     pattern: str = "*.xlsx",
 ) -> DataFrame:
-    """Every data row of the named sheet of every workbook in `folder`, as text columns."""
+    """Every data row of the named sheet of every workbook in `folder`, as text columns.
+
+    A workbook without the sheet or one of the columns stops the job with an
+    error that names the file.
+    """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
     cols = list(columns)
@@ -121,6 +131,4 @@ def read_workbooks(
                 if len(rows):
                     yield rows.astype({"sheet_row": "int32"})
 
-    # One file per task: a workbook is the unit of parallelism.
-    n_files = files.select("path").count()
-    return files.repartition(max(1, n_files), "path").mapInPandas(parse, schema)
+    return files.mapInPandas(parse, schema)

@@ -29,7 +29,9 @@ def _with_month(df: DataFrame, date_col: str) -> DataFrame:
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -49,9 +51,10 @@ def merge_batch(
     dropped out is still rewritten; readers skip those rows.
     """
     batch = _with_month(batch.select(*STATE_COLUMNS), "count_date")
-    months = batch.select(PART).distinct()
+    # A batch holds few months; naming them lets the scan skip all other partitions.
+    months = [r[0] for r in batch.select(PART).distinct().collect()]
     previous = _read_if_present(spark, state)
-    current = None if previous is None else previous.join(months, PART, "left_semi").select(*STATE_COLUMNS)
+    current = None if previous is None else previous.filter(F.col(PART).isin(months)).select(*STATE_COLUMNS)
     merged = _with_month(merge_counts(current, batch.drop(PART)), "count_date")
     # The merge reads the partitions it replaces, so it is written to staging first.
     merged.write.mode("overwrite").parquet(staging)

@@ -56,3 +56,10 @@ def test_reject_reason_order_and_leading_pipe(spark):
     df = spark.createDataFrame(rows, "q int, p long, d date")
     got = [r[0] for r in df.select(reject_reason(F.col("q"), F.col("p"), F.col("d"))).collect()]
     assert got == ["", "|bad_date", "null_qty|unmatched_product|bad_date", "null_qty", "|unmatched_product"]
+
+
+def test_long_dates_have_a_short_day_and_a_plain_year(spark):
+    # Deliberately malformed dates beside two good ones.
+    texts = ["March 005, 2024", "March 5, +12024", "March 5, 2024", "March 05, 2024"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    assert [str(r[0]) for r in df.select(parse_date("d")).collect()] == ["None", "None", "2024-03-05", "2024-03-05"]

@@ -1,17 +1,17 @@
-"""The command-line runner writes results, and narrow scans are spread before heavy per-row work."""
+"""The command-line runner writes results, and the export is dealt out only where a setting asks for it."""
 
 from palletwise.__main__ import main
-from palletwise.sources.tables import read_table, spread
+from palletwise.sources.tables import EXPORT_PARTITIONS, read_export
 from tests.conftest import data_dir
 
 
-def test_spread_widens_only_narrow_scans(spark, scratch):
-    narrow = read_table(spark, data_dir("sf0.01"), "export_rows")
-    target = spark.sparkContext.defaultParallelism
-    assert narrow.rdd.getNumPartitions() < target
-    assert spread(narrow).rdd.getNumPartitions() == target
-    wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread(wide) is wide
+def test_export_partitions_follow_the_setting(spark):
+    assert "Exchange" not in read_export(spark, data_dir("sf0.01"))._jdf.queryExecution().toString()
+    spark.conf.set(EXPORT_PARTITIONS, "5")
+    try:
+        assert read_export(spark, data_dir("sf0.01")).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(EXPORT_PARTITIONS)
 
 
 def test_command_line_writes_the_result(spark, scratch):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from palletwise import jobs
 from palletwise.functions.screening import sql_verdict
-from palletwise.operators.querylog import enum_domains, scores, ungrounded
+from palletwise.operators.querylog import enum_domains, run_statements, scores, ungrounded
 from palletwise.schemas import EVAL_RUNS, NARRATIONS
 from palletwise.sources.tables import read_table
 from tests.conftest import data_dir
@@ -25,9 +25,9 @@ def test_scoring_one_pass_in_three(spark):
     t = dt.datetime(2024, 1, 1)
     q = "what percentage of our deliveries arrive on time?"
     runs = spark.createDataFrame([
-        (1, q, Decimal("66.1"), 1, "m", "s", "66.1", None, t),
-        (2, q, Decimal("66.1"), 2, "m", "s", "0.7", None, t),
-        (3, q, Decimal("66.1"), 3, "m", "s", None, "boom", t),
+        (1, q, Decimal("41.5"), 1, "m", "s", "41.5", None, t),
+        (2, q, Decimal("41.5"), 2, "m", "s", "3.2", None, t),
+        (3, q, Decimal("41.5"), 3, "m", "s", None, "boom", t),
         (4, "other", Decimal("10"), 1, "m", "s", " 10.01 ", None, t),
         (5, "other", Decimal("10"), 2, "m", "s", "NaN", None, t),
     ], EVAL_RUNS)
@@ -63,6 +63,28 @@ def test_audit_append_continues_ids(spark, scratch):
     assert appended.filter("error IS NULL AND details <> '{\"kind\":\"sql\"}'").count() == 0
 
 
+def test_second_append_gives_new_ids_and_only_its_own_rows(spark, scratch):
+    root = data_dir("sf0.001")
+    first = {r.id for r in jobs.audit_append(spark, root, f"{scratch}/log").collect()}
+    second = {r.id for r in jobs.audit_append(spark, root, f"{scratch}/log").collect()}
+    assert len(first) == len(second) and not first & second
+    assert sorted(first | second) == list(range(min(first), max(second) + 1))
+
+
+def test_statements_read_the_views_only_and_run_to_their_end(spark, scratch):
+    spark.range(3).createOrReplaceTempView("private")
+    views = {"v": spark.createDataFrame([(2, "a"), (1, "b"), (0, "c")], "n int, s string").coalesce(1)}
+    # Made-up statements: one good, one that fails on its last row, and three that leave the views.
+    sql = ["SELECT s AS name, n FROM v", "SELECT 6 / n FROM v", "SELECT * FROM private", "SELECT (SELECT max(id) FROM private) FROM v",
+           "SELECT reflect('java.lang.System', 'getProperty', 'user.home') FROM v"]
+    out = run_statements(spark, views, spark.createDataFrame([(x,) for x in sql], "generated_sql string"), f"{scratch}/out")
+    got = {r.sql: r for r in out.collect()}
+    assert got[sql[0]].error is None and got[sql[0]]["columns"] == ["name", "n"]
+    assert spark.read.parquet(got[sql[0]].result).count() == 3
+    assert "DIVIDE_BY_ZERO" in got[sql[1]].error
+    assert "private" in got[sql[2]].error and "private" in got[sql[3]].error and "outside code" in got[sql[4]].error
+
+
 def test_answer_questions_audits_every_run(spark, scratch):
     root = data_dir("sf0.01")
     log = jobs.answer_questions(spark, root, f"{scratch}/log").collect()
