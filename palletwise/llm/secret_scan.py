@@ -25,7 +25,7 @@ KINDS = ("assign", "access", "hex", "random")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Words whose presence makes the assignment pattern worth trying.
 HINTS = ("passw", "secret", "token", "api")
-MARGIN = 0.5
+MARGIN = 1.2
 ALPHABET = 68
 SPAN = "struct<kind:string,start:int,end:int>"
 
