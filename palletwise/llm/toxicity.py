@@ -22,6 +22,7 @@ WORD = re.compile(r"\w+")
 # At most this many labelled rows are used to fit the index.
 MAX_EXAMPLES = 20_000
 MIN_CHI2 = 30.0
+MAX_TERMS = 300
 BLOCK = 64
 NEIGHBOURS = 25
 PRIOR_WEIGHT = 1.0
@@ -79,10 +80,11 @@ class ToxicityIndex:
         return self.seen[key]
 
 
-def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, min_chi2: float = MIN_CHI2) -> ToxicityIndex:
+def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, min_chi2: float = MIN_CHI2, max_terms: int = MAX_TERMS) -> ToxicityIndex:
     """Build the index from labelled texts (`doc_id`, `text`, `toxic`), at most `max_examples` of them.
 
-    Which ones are used depends on a hash of their ids. Equal texts count once,
+    The words are the `max_terms` that tell the labels apart best.
+    Which examples are used depends on a hash of their ids. Equal texts count once,
     with their commonest label. Without examples the index scores every text 0.
     """
     some = (
@@ -105,26 +107,31 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, min_chi2: float =
         gap = F.col("pos") - expected
         # Chi-square of a word's presence against the label.
         chi2 = gap * gap * total * total / (F.col("n") * positive * F.greatest(F.lit(total) - F.col("n"), F.lit(1)) * max(total - positive, 1)) * total
-        chosen = counts.where((chi2 > min_chi2) & (F.col("n") >= 5)).orderBy("term").collect() if positive else []
+        telling = counts.where((chi2 > min_chi2) & (F.col("n") >= 5)).orderBy(chi2.desc(), "term").limit(max_terms)
+        chosen = telling.select("term", "n").collect() if positive else []
         terms = {r.term: i for i, r in enumerate(chosen)}
         idf = np.array([np.log((1 + total) / (1 + r.n)) + 1 for r in chosen])
-        known = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-        rows = some.select("doc_id", "toxic", F.filter("words", lambda w: F.array_contains(known, w)).alias("words"))
-        blank = rows.where(F.size("words") == 0).agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-        vectors, labels, ids = [], [], []
-        for r in rows.where(F.size("words") > 0).orderBy("doc_id").toLocalIterator():
-            v = np.zeros(len(terms))
-            for w, n in Counter(r.words).items():
-                v[terms[w]] = (1 + np.log(n)) * idf[terms[w]]
-            vectors.append(v / np.linalg.norm(v))
-            labels.append(r.toxic)
-            ids.append(r.doc_id)
+        # At most `max_terms` words, so they are broadcast.
+        known = F.broadcast(examples.sparkSession.createDataFrame([(t,) for t in terms], "term string"))
+        found = (
+            some.select("doc_id", "toxic", F.explode("words").alias("term"))
+            .join(known, "term")
+            .groupBy("doc_id", "toxic", "term")
+            .count()
+            .collect()
+        )
     finally:
         some.unpersist()
-    shape = (len(vectors), len(terms))
-    return ToxicityIndex(
-        terms, idf, np.array(vectors, float).reshape(shape), np.array(labels, float), np.array(ids), blank[1] / max(blank[0], 1)
-    )
+    rows = sorted({(r.doc_id, r.toxic) for r in found})
+    place = {doc_id: i for i, (doc_id, _) in enumerate(rows)}
+    vectors = np.zeros((len(rows), len(terms)), np.float32)
+    for r in found:
+        vectors[place[r.doc_id], terms[r.term]] = (1 + np.log(r["count"])) * idf[terms[r.term]]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    labels = np.array([toxic for _, toxic in rows], float)
+    # Toxic share of the examples without any telling word.
+    prior = (positive - labels.sum()) / max(total - len(rows), 1)
+    return ToxicityIndex(terms, idf, vectors, labels, np.array([i for i, _ in rows]), float(prior))
 
 
 def score_texts(docs: DataFrame, index: ToxicityIndex, text: str = "text") -> DataFrame:
