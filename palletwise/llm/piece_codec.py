@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding with a SentencePiece model, in vectorised merge rounds.
 
 Texts split into words that no merge can cross, and words again between
-characters that no piece holds side by side. The distinct words of a batch lie side by side in flat numpy arrays of symbols. Each round looks up all
+characters that no piece holds side by side. The distinct words of a batch lie
+side by side in flat numpy arrays of symbols. Each round looks up all
 neighbouring pairs at once, takes the best-ranked pair of every word, merges it
 from the left and closes the gaps, until no word has a pair left. Words met
 before come from a bounded cache.
@@ -226,8 +227,3 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
             yield pd.Series([codec.decode(r) if r is not None else "" for r in rows], dtype=object)
 
     return encoded.withColumn("decoded", run(F.col(ids)))
-
-
-def read_model(spark, path: str) -> bytes:
-    """Content of a model file that Spark can read (a few MB at most)."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])

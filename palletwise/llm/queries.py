@@ -100,10 +100,7 @@ def _held_out(doc_id: str = "doc_id"):
 
 def toxicity_index(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.ToxicityIndex:
     """Index of the labelled documents, without the held-out ones."""
-    labels = table(spark, root, "labels").where(~_held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MAX_EXAMPLES)
-    return toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    return toxicity.fit(docs, table(spark, root, "labels").where(~_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -116,9 +113,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def piece_tokens(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def piece_model() -> bytes:
+    """Content of the model file (under a megabyte) in the driver's folder $TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of each document and the text that they decode to, as digests."""
-    model = piece_codec.read_model(spark, model_path or f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model = piece_model()
     docs = table(spark, root, "documents").select("doc_id", "text")
     coded = piece_codec.decode(piece_codec.encode(docs, model), model)
     return coded.select(

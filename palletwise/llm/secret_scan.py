@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -25,6 +25,8 @@ KINDS = ("assign", "access", "hex", "random")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Words whose presence makes the assignment pattern worth trying.
 HINTS = ("passw", "secret", "token", "api")
+# Every pair of token characters, overlapping ones included; ^ marks the start.
+PAIR = r"(?=([A-Za-z0-9+/_=^-][A-Za-z0-9+/_=-]))"
 MARGIN = 1.2
 ALPHABET = 68
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -35,16 +37,17 @@ def train(samples: DataFrame) -> dict[str, float]:
 
     Counts are smoothed by one, so unseen pairs are possible under both models.
     The result has at most one entry for each pair of token characters; pairs
-    with other characters are left out.
+    with other characters are left out. Equal samples are counted before they
+    are split into pairs, so a frequent word costs no more than a rare one.
     """
-    text = F.concat(F.lit("^"), F.col("value"))
-    pairs = F.transform(F.sequence(F.lit(1), F.char_length(text) - 1), lambda i: F.substr(text, i, F.lit(2)))
+    pairs = F.regexp_extract_all(F.concat(F.lit("^"), F.col("value")), F.lit(PAIR), F.lit(1))
+    weight = lambda random: F.sum(F.when(F.col("random") == random, F.col("count")).otherwise(0))
     counts = (
-        samples.where(F.char_length("value") > 0)
-        .select("random", F.explode(pairs).alias("pair"))
-        .where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=^-][A-Za-z0-9+/_=-]$"))
+        samples.groupBy("random", "value")
+        .count()
+        .select("random", "count", F.explode(pairs).alias("pair"))
         .groupBy("pair")
-        .agg(F.count_if("random").alias("yes"), F.count_if(~F.col("random")).alias("no"))
+        .agg(weight(True).alias("yes"), weight(False).alias("no"))
         .collect()
     )
     first: dict[str, list[int]] = {}
@@ -106,26 +109,38 @@ def scan(docs: DataFrame, ratios: dict[str, float], text: str = "text", margin:
 
 
 def redact(scanned: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """`scanned` with every span of `secrets` in the text replaced by `mask`; overlapping spans give one mask."""
+    """`scanned` with every span of `secrets` in the text replaced by `mask`.
+
+    Overlapping spans give one mask. NULL texts stay NULL.
+    """
+
+    @F.pandas_udf("string")
+    def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, starts, ends in batches:
+            yield pd.Series([mask_spans(t, a, b, mask) for t, a, b in zip(texts, starts, ends)], dtype=object)
+
+    return scanned.withColumn(text, run(F.col(text), F.col("secrets.start"), F.col("secrets.end")))
 
-    def step(state, span):
-        skip = span["end"] <= state["at"]
-        gap = F.when(span["start"] >= state["at"], F.concat(F.substr(body, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))).otherwise("")
-        return F.struct(F.concat(state["out"], F.when(skip, "").otherwise(gap)).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
-    body = F.col(text)
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    clean = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substr(body, s["at"] + 1, F.char_length(body))))
-    return scanned.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(body))
+def mask_spans(text: str | None, starts: Iterable[int], ends: Iterable[int], mask: str) -> str | None:
+    """`text` with the spans, which come in order of their starts, replaced by `mask`."""
+    if text is None:
+        return None
+    parts, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
 
-def samples_from(docs: DataFrame, text: str = "text", rows: int = 2000) -> DataFrame:
-    """Labelled samples (`value`, `random`) made from at most `rows` texts.
+def samples_from(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Labelled samples (`value`, `random`) made from all texts.
 
-    Ordinary ones are the letter-only words of the texts. Random ones are the
+    Ordinary ones are the letter-only words of each text. Random ones are the
     texts' digests, written in base 64 and in upper-case hex.
     """
-    some = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t")).limit(rows)
+    some = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t"))
     words = some.select(F.explode(F.array_distinct(F.regexp_extract_all("t", F.lit(r"[A-Za-z_]{5,}"), F.lit(0)))).alias("value"))
     digest = F.sha2("t", 256)
     random = some.select(F.explode(F.array(F.base64(F.unhex(digest)), F.upper(digest))).alias("value"))

@@ -80,17 +80,26 @@ class ToxicityIndex:
         return self.seen[key]
 
 
-def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, min_chi2: float = MIN_CHI2, max_terms: int = MAX_TERMS) -> ToxicityIndex:
-    """Build the index from labelled texts (`doc_id`, `text`, `toxic`), at most `max_examples` of them.
-
-    The words are the `max_terms` that tell the labels apart best.
-    Which examples are used depends on a hash of their ids. Equal texts count once,
-    with their commonest label. Without examples the index scores every text 0.
+def fit(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, min_chi2: float = MIN_CHI2, max_terms: int = MAX_TERMS
+) -> ToxicityIndex:
+    """Build the index from the texts of `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks.
+
+    At most `max_examples` labels are used, chosen by a hash of their ids; an id
+    with several labels is toxic if one says so. The words are the `max_terms`
+    that tell the labels apart best. Equal texts count once, with their
+    commonest label. Without examples the index scores every text 0.
     """
-    some = (
-        examples.where("toxic is not null and doc_id is not null")
+    chosen = (
+        labels.where("toxic is not null and doc_id is not null")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
+    )
+    some = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
         .groupBy(F.lower(F.coalesce("text", F.lit(""))).alias("text"))
         .agg(F.min("doc_id").alias("doc_id"), F.avg(F.col("toxic").cast("double")).alias("share"))
         .select("doc_id", (F.col("share") >= 0.5).cast("int").alias("toxic"), F.regexp_extract_all("text", F.lit(r"(?U)\w+"), F.lit(0)).alias("words"))
@@ -108,11 +117,11 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, min_chi2: float =
         # Chi-square of a word's presence against the label.
         chi2 = gap * gap * total * total / (F.col("n") * positive * F.greatest(F.lit(total) - F.col("n"), F.lit(1)) * max(total - positive, 1)) * total
         telling = counts.where((chi2 > min_chi2) & (F.col("n") >= 5)).orderBy(chi2.desc(), "term").limit(max_terms)
-        chosen = telling.select("term", "n").collect() if positive else []
-        terms = {r.term: i for i, r in enumerate(chosen)}
-        idf = np.array([np.log((1 + total) / (1 + r.n)) + 1 for r in chosen])
+        best = telling.select("term", "n").collect() if positive else []
+        terms = {r.term: i for i, r in enumerate(best)}
+        idf = np.array([np.log((1 + total) / (1 + r.n)) + 1 for r in best])
         # At most `max_terms` words, so they are broadcast.
-        known = F.broadcast(examples.sparkSession.createDataFrame([(t,) for t in terms], "term string"))
+        known = F.broadcast(docs.sparkSession.createDataFrame([(t,) for t in terms], "term string"))
         found = (
             some.select("doc_id", "toxic", F.explode("words").alias("term"))
             .join(known, "term")

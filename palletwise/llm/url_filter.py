@@ -81,11 +81,9 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
     def grams(mark: str, part: Column) -> list[Column]:
         text = F.concat(F.lit("^"), part, F.lit("$"))
+        # The look-ahead finds overlapping n-grams in one pass, also in very long URLs.
         return [
-            F.when(
-                F.char_length(text) >= n,
-                F.transform(F.sequence(F.lit(1), F.char_length(text) - n + 1), lambda i: F.concat(F.lit(mark), F.substr(text, i, F.lit(n)))),
-            ).otherwise(F.array().cast("array<string>"))
+            F.transform(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)), lambda g: F.concat(F.lit(mark), g))
             for n in GRAMS
         ]
 
