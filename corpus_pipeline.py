@@ -7,8 +7,6 @@ piece ids. Each stage reads what the one before it wrote.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from palletwise.llm import decontaminate, piece_codec, queries, secret_scan, simhash, toxicity
@@ -40,7 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to the same text."""
-    model = piece_codec.read_model(spark, f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model = queries.piece_model()
     coded = piece_codec.decode(piece_codec.encode(docs, model), model)
     return coded.select(
         "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
