@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 NONE = np.iinfo(np.int32).max
 
 
@@ -164,14 +164,16 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for NULL or empty texts."""
-        out: list[np.ndarray] = []
+        return list(chain.from_iterable(self.encode_in_parts(texts)))
+
+    def encode_in_parts(self, texts: list[str | None]) -> Iterator[list[np.ndarray]]:
+        """Piece ids of all texts in order, about `CHUNK_CHARS` characters of whole texts at a time."""
         start = chars = 0
         for i, t in enumerate(texts):
             chars += len(t or "")
             if chars > CHUNK_CHARS or i == len(texts) - 1:
-                out += self._encode(texts[start : i + 1])
+                yield self._encode(texts[start : i + 1])
                 start, chars = i + 1, 0
-        return out
 
     def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
@@ -212,11 +214,31 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(model)
         for texts in batches:
-            yield pd.Series(codec.encode(texts.tolist()), dtype=object)
+            for ids in codec.encode_in_parts(texts.tolist()):
+                yield pd.Series(ids, dtype=object)
 
     return docs.withColumn("ids", run(F.col(text)))
 
 
+def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """`docs` with `ids` and `decoded` as `encode` and `decode` give them, from one pass.
+
+    Both steps share a Python worker, which hands its results on in small parts,
+    so a task holds one codec and few ids at a time.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(model)
+        for texts in batches:
+            for ids in codec.encode_in_parts(texts.tolist()):
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([codec.decode(i) for i in ids], dtype=object)})
+
+    kept = [c for c in docs.columns if c.lower() not in ("ids", "decoded")]
+    coded = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("row"), run(docs[f"`{text}`"]).alias("coded"))
+    return coded.select("row.*", "coded.*")
+
+
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """`encoded` with `decoded`, the text of its piece ids; empty for NULL or no ids."""
 

@@ -123,7 +123,7 @@ def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of each document and the text that they decode to, as digests."""
     model = piece_model()
     docs = table(spark, root, "documents").select("doc_id", "text")
-    coded = piece_codec.decode(piece_codec.encode(docs, model), model)
+    coded = piece_codec.encode_and_decode(docs, model)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
