@@ -9,6 +9,8 @@ warehouse) directory and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -19,6 +21,7 @@ from palletwise.operators import quality
 from palletwise.operators.dimensions import apply_rates, orders_with_region as region_orders, product_days
 from palletwise.operators.keys import max_key
 from palletwise.operators.querylog import (
+    answer_rows,
     append_audit,
     audit_records,
     enum_domains as domains,
@@ -26,7 +29,9 @@ from palletwise.operators.querylog import (
     recent,
     run_statements,
     scores,
+    statement_results,
     ungrounded,
+    with_true_answers,
 )
 from palletwise.operators.storage import merge_counts
 from palletwise.operators.vectors import HashingEncoder, approx_nearest, embed, keyed_update, nearest, product_sentence
@@ -38,15 +43,17 @@ from palletwise.plans.ingest import (
     match_products as match,
     number_lines,
 )
-from palletwise.plans.publish import publish
+from palletwise.plans.publish import publish, read_published
+from palletwise.plans.refresh import loadable_tables, monthly_business
 from palletwise.plans.star import Star
 from palletwise.plans.views import line_money, query_audit_view as audit_view
 from palletwise.schemas import ORDER_LINES, ORDERS, PRODUCTS, QUERY_AUDIT, RAW_TABLES, STORAGE_COSTS
 from palletwise.session import materialize, workspace
 from palletwise.sources.sinks import overwrite, write_rejects
 from palletwise.sources.tables import stream_path
-from palletwise.streaming.deliveries import delivery_kpis_table, start_delivery_kpis
+from palletwise.streaming.deliveries import KPI_COLUMNS, ROUTE_MONTH, delivery_kpis_table, start_delivery_kpis
 from palletwise.streaming.export import ingested_lines, start_export_ingest
+from palletwise.streaming.sales_mart import sales_mart, start_sales_mart
 from palletwise.streaming.storage import start_storage_costs, storage_costs_table
 
 FLAGSHIP_K = 10
@@ -449,6 +456,44 @@ def view_query(spark: SparkSession, root: str, sql: str = EXAMPLE_QUESTION_SQL)
     return query_views(spark, metric_views(Star(spark, root)), sql)
 
 
+def _answered(star: Star, runs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Run the statements of `runs` over one written snapshot of the views: (views, outcomes, result rows)."""
+    views = {name: materialize(df, f"views/{name}") for name, df in metric_views(star).items() if not name.startswith("v_")}
+    out = workspace(star.spark, "answers")
+    outcome = run_statements(star.spark, {**views, **{f"v_{name}": df for name, df in views.items()}}, runs, out)
+    # The outcome is read several times, and reading it again must not run the statements' screen anew.
+    return views, materialize(outcome, "outcomes"), answer_rows(star.spark, out)
+
+
+def answer_questions_results(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Result rows and verdict of every distinct statement of the evaluation runs.
+
+    Each statement is audited once, under its first run, in the log at
+    `log_path` (a fresh shared folder by default).
+    """
+    star = Star(spark, root, snapshot=True)
+    runs = star.table("eval_runs")
+    _, outcome, rows = _answered(star, runs)
+    first = runs.filter(F.col("generated_sql").isNotNull()).groupBy("generated_sql").agg(
+        F.min_by(F.struct("run_id", "ran_at", "question", "model"), "run_id").alias("run")
+    )
+    asked = first.select("run.*", "generated_sql").join(outcome.select(F.col("sql").alias("generated_sql"), "columns", "error"), "generated_sql")
+    _append(spark, asked, star.table("query_audit"), log_path)
+    return statement_results(outcome, rows)
+
+
+def run_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Run the recorded evaluation statements anew and score them against the true measures, per model and question."""
+    star = Star(spark, root, snapshot=True)
+    runs = star.table("eval_runs")
+    views, outcome, rows = _answered(star, runs)
+    gold = agg.gold_answers(views["sales_margin"], views["delivery_performance"], views["storage_cost"])
+    first = rows.filter("row_no = 1").select("number", F.col("cells")[0].alias("got"))
+    answers = outcome.join(first, "number", "left").select(F.col("sql").alias("generated_sql"), "got", "error")
+    asked = runs.select("model", "question", "expected", "generated_sql").join(answers, "generated_sql", "left")
+    return scores(with_true_answers(asked, gold), by=["model"])
+
+
 def answer_questions(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """Screen the evaluation runs' statements, run the accepted ones and audit every attempt.
 
@@ -460,10 +505,7 @@ def answer_questions(spark: SparkSession, root: str, log_path: str | None = None
 
     star = Star(spark, root, snapshot=True)
     runs = star.table("eval_runs")
-    # Every statement of the batch reads one written snapshot of the views.
-    snapshot = {name: materialize(df, f"views/{name}") for name, df in metric_views(star).items() if not name.startswith("v_")}
-    views = {**snapshot, **{f"v_{name}": df for name, df in snapshot.items()}}
-    outcome = run_statements(spark, views, runs, workspace(spark, "answers"))
+    _, outcome, _ = _answered(star, runs)
     asked = runs.select("run_id", "ran_at", "question", "model", "generated_sql").join(
         outcome.select(F.col("sql").alias("generated_sql"), "columns", F.col("error").alias("error")), "generated_sql", "left"
     )
@@ -607,14 +649,25 @@ def star_tables(star: Star) -> dict[str, DataFrame]:
 
 
 def publish_star(spark: SparkSession, root: str, target: str | None = None, strict: bool = False) -> DataFrame:
-    """Staged full refresh of the star: check every staged table, replace targets only if all pass.
+    """Full refresh of the star: write a new version, check it, publish it only if all checks pass.
 
-    Returns the check table. With violations the targets are left untouched;
-    `strict` makes the job raise instead of returning the report.
+    Returns the check table. With violations the previous star stays the
+    published one; `strict` makes the job raise instead of returning the report.
     """
 
-    base = workspace(spark, "publish")
-    return publish(spark, star_tables(Star(spark, root, snapshot=True)), f"{base}/staging", target or f"{base}/target", raise_on_violation=strict)
+    return publish(spark, star_tables(Star(spark, root, snapshot=True)), target or workspace(spark, "publish"), raise_on_violation=strict)
+
+
+def refresh_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load what the star's constraints allow, quarantine the rest, publish, and report each month.
+
+    The report reads the published tables only. Quarantined rows are under
+    `target`/quarantine, in a folder per run and table, each with its reason.
+    """
+    star = Star(spark, root, snapshot=True)
+    target = target or workspace(spark, "warehouse")
+    publish(spark, loadable_tables(star, f"{target}/quarantine/{uuid.uuid4().hex}"), target)
+    return monthly_business(lambda name: read_published(spark, target, name))
 
 
 # --- Streams ---------------------------------------------------------------------------------
@@ -632,6 +685,30 @@ def delivery_kpis_stream(spark: SparkSession, root: str, work: str | None = None
     return delivery_kpis_table(spark, f"{work}/kpis")
 
 
+def delivery_kpis_by_route_month_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Running delivery KPIs per route and order month; late records update the month they belong to."""
+
+    star = Star(spark, root)
+    work = work or workspace(spark, "delivery_kpis_by_route_month")
+    star.headers.write.mode("overwrite").parquet(f"{work}/orders")
+    headers = spark.read.parquet(f"{work}/orders")
+    q = start_delivery_kpis(
+        spark, stream_path(root, "deliveries"), headers, star.customers, f"{work}/kpis", f"{work}/checkpoint", dims=ROUTE_MONTH
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/kpis").select(*ROUTE_MONTH, *KPI_COLUMNS)
+
+
+def sales_mart_incremental(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Monthly sales per channel and category, kept current as export workbooks arrive in any order."""
+
+    star = Star(spark, root)
+    work = work or workspace(spark, "sales_mart")
+    q = start_sales_mart(spark, stream_path(root, "export_rows"), star, f"{work}/mart", f"{work}/rejects", f"{work}/checkpoint")
+    q.awaitTermination()
+    return sales_mart(spark, f"{work}/mart")
+
+
 def ingest_export_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the export through cleaning and quarantine; returns the appended clean lines."""
 

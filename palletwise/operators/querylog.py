@@ -8,10 +8,11 @@ statement at a time, because a SQL text can only be planned by the session.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from palletwise.functions.rounding import pct
 from palletwise.functions.screening import sql_verdict, trimmed_sql
@@ -22,6 +23,19 @@ AUDIT_COLUMNS = ["id", "asked_at", "question", "generated_sql", "error", "model"
 # A figure in prose: a digit, then digits or thousands commas, an optional point and decimals.
 FIGURE = r"\d[\d,]*\.?\d*"
 SCORE_TOLERANCE = "0.01"
+# Phrases of the evaluation questions and the measures they ask for; the first that fits counts.
+QUESTION_MEASURES = [
+    ("mango", "mango_products"),
+    ("wholesale", "wholesale_revenue"),
+    ("north", "north_margin"),
+    ("south", "south_mean_delay"),
+    ("ecommerce", "ecommerce_products"),
+    ("on time", "on_time_pct"),
+    ("excursion", "excursions"),
+    ("storage cost", "total_storage_cost"),
+    ("cartons", "total_cartons"),
+    ("total margin", "total_margin"),
+]
 
 
 def recent(audit: DataFrame, k: int = 10) -> DataFrame:
@@ -61,15 +75,23 @@ def append_audit(records: DataFrame, log_path: str) -> None:
     records.select(*AUDIT_COLUMNS).write.mode("append").parquet(log_path)
 
 
-def scores(runs: DataFrame, tolerance: str = SCORE_TOLERANCE) -> DataFrame:
-    """Pass counts and rates per question, plus an overall row with NULL question.
+def with_true_answers(runs: DataFrame, gold: DataFrame) -> DataFrame:
+    """`runs` with `expected` taken from `gold` (measure, value) where the question names a measure."""
+    asked = F.lower("question")
+    measure = F.coalesce(*[F.when(asked.contains(phrase), F.lit(name)) for phrase, name in QUESTION_MEASURES])
+    found = runs.withColumn("measure", measure).join(gold, "measure", "left")
+    return found.withColumn("expected", F.coalesce("value", "expected")).drop("measure", "value")
+
+
+def scores(runs: DataFrame, tolerance: str = SCORE_TOLERANCE, by: Sequence[str] = ()) -> DataFrame:
+    """Pass counts and rates per question, plus an overall row with NULL question, within each group of `by`.
 
     A run passes when it raised no error and its first cell reads as a number
     within `tolerance` of the expected value, compared as decimals.
     """
     got = F.trim(F.col("got")).try_cast("decimal(38,18)")
     ok = F.col("error").isNull() & got.isNotNull() & (F.abs(got - F.col("expected")) <= F.lit(tolerance).cast("decimal(10,4)"))
-    g = runs.withColumn("_pass", F.coalesce(ok, F.lit(False))).rollup("question").agg(
+    g = runs.withColumn("_pass", F.coalesce(ok, F.lit(False))).groupingSets([[*by, "question"], [*by]], *by, "question").agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(F.col("_pass")).alias("passed")
     )
     return g.withColumn("pass_rate", pct("passed", "runs"))
@@ -140,6 +162,50 @@ def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -
     return plan_statement(view_session(spark, views), views, statement)
 
 
+def cell_text(col: str, kind: T.DataType) -> F.Column:
+    """A result cell as text, numbers in plain notation without trailing decimal zeros."""
+    text = F.col(col).cast("string")
+    if not isinstance(kind, T.NumericType):
+        return text
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        text = F.coalesce(text.try_cast("decimal(38,18)").cast("string"), text)
+    return F.regexp_replace(text, r"\.0+$|(\.\d*[1-9])0+$", "$1")
+
+
+def numbered_cells(result: DataFrame) -> DataFrame:
+    """(at, cells): each row's cells as text; `at` rises in the order of the rows."""
+    plain = result.toDF(*[f"c{i}" for i in range(len(result.columns))])
+    cells = F.array(*[cell_text(f.name, f.dataType) for f in plain.schema.fields])
+    return plain.select(F.monotonically_increasing_id().alias("at"), cells.alias("cells"))
+
+
+def answer_rows(spark: SparkSession, out: str) -> DataFrame:
+    """(number, row_no, cells) of all statements that `run_statements` answered under `out`."""
+    try:
+        rows = spark.read.schema("at long, cells array<string>, number int").parquet(out)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "number int, row_no long, cells array<string>")
+    # `at` holds the partition that wrote the row, and below it the row's place there.
+    rows = rows.withColumn("part", F.shiftright("at", 33))
+    before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("number", "part").agg(F.count(F.lit(1)).alias("n")).select(
+        "number", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+    )
+    place = F.col("at") - F.shiftleft("part", 33)
+    return rows.join(offsets, ["number", "part"]).select("number", (F.col("offset") + place + 1).alias("row_no"), "cells")
+
+
+def statement_results(outcome: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every statement with its verdict and result rows; one row without cells where it has none."""
+    answered = F.col("number").isNotNull()
+    verdict = F.when(answered, F.lit("answered")).when(F.col("verdict") == "accepted", F.lit("failed")).otherwise(F.col("verdict"))
+    return outcome.withColumn("verdict", verdict).join(rows, "number", "left").select(
+        F.col("sql").alias("statement"), "verdict", "row_no", F.col("columns").alias("column_names"), "cells", "error"
+    )
+
+
 def run_statements(
     spark: SparkSession,
     views: Mapping[str, DataFrame],
@@ -150,10 +216,9 @@ def run_statements(
 ) -> DataFrame:
     """Screen every statement and run each distinct accepted one over the views, to its end.
 
-    Each result is written under `out`, in a folder of its own, with its columns
-    named c0, c1 and so on. Returns one row per distinct statement: its verdict,
-    the result's folder and column names, and the whole error it raised, if
-    any. Statement texts and outcomes are the only values brought to the driver;
+    Result rows are written under `out` as text cells; `answer_rows` reads them.
+    Returns one row per distinct statement: its verdict, its number under `out`,
+    the result's column names, and the whole error it raised, if any. Statement texts and outcomes are the only values brought to the driver;
     the statements run as concurrent Spark jobs from a small thread pool.
     """
     screened = (
@@ -165,17 +230,16 @@ def run_statements(
 
     def run(item):
         number, (sql, statement) = item
-        folder = f"{out}/{number}"
         try:
             result = plan_statement(session, views, statement)
-            result.toDF(*[f"c{i}" for i in range(len(result.columns))]).write.parquet(folder)
-            return sql, folder, list(result.columns), None
+            numbered_cells(result).write.parquet(f"{out}/number={number}")
+            return sql, number, list(result.columns), None
         except Exception as exc:  # a failing statement is an outcome to audit, not a job failure
             return sql, None, None, str(exc)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(run, enumerate(accepted)))
-    ran = spark.createDataFrame(outcomes, "sql string, result string, columns array<string>, error string")
+    ran = spark.createDataFrame(outcomes, "sql string, number int, columns array<string>, error string")
     return screened.drop("statement").join(ran, "sql", "left").withColumn(
         "error", F.when(F.col("verdict") != "accepted", F.concat(F.lit("rejected: "), F.col("verdict"))).otherwise(F.col("error"))
     )

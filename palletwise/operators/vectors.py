@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from palletwise.operators.aggregates import top_k_per_group
-from palletwise.session import ship_package
+from palletwise.session import materialize, ship_package
 
 UNBRANDED = "an unbranded"
 CANDIDATE_SCHEMA = "query_key long, item_key long, distance double"
@@ -193,7 +193,8 @@ def approx_nearest(
 
     Only items as wide as the most common width are indexed. Each query visits
     its `probes` nearest clusters and is scored exactly against their items,
-    so every returned distance is the true cosine distance.
+    so every returned distance is the true cosine distance. Queries of another
+    width, or whose clusters hold fewer than `k` items, are searched exactly.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -231,7 +232,10 @@ def approx_nearest(
     cands = qg.groupBy("cluster", "chunk").cogroup(ig.groupBy("cluster", "chunk")).applyInPandas(
         lambda a, b: kernel(a, b), CANDIDATE_SCHEMA
     )
-    return _rank(cands, k, query_key, item_key)
+    found = materialize(_rank(cands, k, query_key, item_key), "approximate_search")
+    full = found.filter(F.col("rank") == k).select(query_key)
+    short = queries.join(full, query_key, "left_anti")
+    return found.join(full, query_key, "left_semi").unionByName(nearest(items, short, k, item_key, query_key, vector))
 
 
 class HashingEncoder:

@@ -1,20 +1,22 @@
 """Staged full refresh of the star schema.
 
-Every table is written to a staging folder first; the key checks then run on
-the staged files, and only when every violation count is zero are the
-targets replaced. A failed check leaves every target untouched. The final
-replacement writes table by table, so it is not atomic across tables.
+Every refresh writes its tables to a folder of its own, a version; the key
+checks run on those files. Only when every violation count is zero is the
+version added to the list of published ones, as one small file. Readers take the
+newest version on the list, so all tables change together, and a refused or
+interrupted refresh leaves the previous star as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from palletwise.operators import quality
 from palletwise.plans.ingest import LoadCheckError
-from palletwise.sources.sinks import refresh
 
 PRIMARY_KEYS = {
     "orders": ["order_id"],
@@ -68,26 +70,43 @@ def checks(staged: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def publish(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    staging: str,
-    target: str,
-    raise_on_violation: bool = True,
-) -> DataFrame:
-    """Stage, check, and replace the targets only if every check passes.
+def published_versions(spark: SparkSession, target: str) -> DataFrame:
+    """Versions published under `target`: (number, version), none before the first publish."""
+    schema = "number long, version string"
+    try:
+        return spark.read.schema(schema).parquet(f"{target}/published")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_published(spark: SparkSession, target: str, name: str, number: int | None = None) -> DataFrame:
+    """Table `name` of the newest star published under `target`, or of the one with that number."""
+    versions = published_versions(spark, target)
+    if number is not None:
+        versions = versions.filter(F.col("number") == number)
+    newest = versions.orderBy(F.col("number").desc(), "version").first()
+    if newest is None:
+        raise LookupError(f"no star is published under {target}")
+    return spark.read.parquet(f"{target}/versions/{newest.version}/{name}")
+
+
+def publish(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, raise_on_violation: bool = True) -> DataFrame:
+    """Write a new version of the star, check it, and publish it only if every check passes.
 
     Returns the check table (one row per check, a bounded report). When a
-    check finds violations the targets are left untouched, and LoadCheckError
-    is raised unless `raise_on_violation` is False.
+    check finds violations the version stays unpublished, for inspection, and
+    LoadCheckError is raised unless `raise_on_violation` is False.
     """
-    staged = stage(tables, staging)
-    result = checks(staged).collect()
+    version = uuid.uuid4().hex
+    result = checks(stage(tables, f"{target}/versions/{version}")).collect()
     report = spark.createDataFrame(result, "check string, detail string, violations bigint")
     failed = [r for r in result if r["violations"]]
     if failed:
         if not raise_on_violation:
             return report
         raise LoadCheckError("publish refused; violations: " + ", ".join(f"{r['check']} {r['detail']}={r['violations']}" for r in failed))
-    refresh(staged, target)
+    number = (published_versions(spark, target).agg(F.max("number")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, version)], "number long, version string").coalesce(1).write.mode("append").parquet(f"{target}/published")
     return report

@@ -1,4 +1,4 @@
-"""Running delivery KPIs per region over a stream of delivery records.
+"""Running delivery KPIs per region, or per route and month, over a stream of delivery records.
 
 A repeated delivery record counts once however late it arrives: records are
 deduplicated by delivery_id in the stream's state with no watermark, so no
@@ -11,6 +11,8 @@ idempotent when a batch is replayed after a restart.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from palletwise.functions.rounding import mean, pct
@@ -20,12 +22,19 @@ from palletwise.schemas import DELIVERIES
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-KPI_COLUMNS = ["region", "deliveries", "mean_delay_hours", "on_time_pct", "breaches", "breach_pct"]
+KPI_COLUMNS = ["deliveries", "mean_delay_hours", "on_time_pct", "breaches", "breach_pct"]
+ROUTE_MONTH = ("route", "year", "month")
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store, unless the session names one other than Spark's default."""
+    if spark.conf.get(STATE_STORE, DEFAULT_STORE) == DEFAULT_STORE:
+        spark.conf.set(STATE_STORE, ROCKSDB)
 
 
-def finish_kpis(totals: DataFrame) -> DataFrame:
+def finish_kpis(totals: DataFrame, dims: Sequence[str] = ("region",)) -> DataFrame:
     return totals.select(
-        "region",
+        *dims,
         "deliveries",
         mean("_delay_sum", "_delay_n").alias("mean_delay_hours"),
         pct("_on_time", "_on_time_n").alias("on_time_pct"),
@@ -43,23 +52,25 @@ def start_delivery_kpis(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    dims: Sequence[str] = ("region",),
 ):
     """Start the stream over parquet files at `source`; returns the StreamingQuery.
 
+    `dims` are the columns to group by: region, channel, route, or year and month of the order.
+
     `headers` and `customers` are static tables (write them once before the
     stream starts, so a micro-batch does not recompute them).
     """
-    if spark.conf.get(STATE_STORE, DEFAULT_STORE) == DEFAULT_STORE:
-        spark.conf.set(STATE_STORE, ROCKSDB)
+    keep_state_on_disk(spark)
     reader = spark.readStream.schema(DELIVERIES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source).dropDuplicates(["delivery_id"])
-    joined = stream.join(headers.select("order_id", "customer_id"), "order_id").join(
-        customers.select("customer_id", "region"), "customer_id"
+    joined = stream.join(headers.select("order_id", "customer_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")), "order_id").join(
+        customers.select("customer_id", "region", "channel"), "customer_id"
     )
-    rows = joined.select("region", "temp_excursion", delay_hours().alias("delay_hours"), on_time(2).alias("on_time"))
-    totals = rows.groupBy("region").agg(
+    rows = joined.select(*dims, "temp_excursion", delay_hours().alias("delay_hours"), on_time(2).alias("on_time"))
+    totals = rows.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum("delay_hours").alias("_delay_sum"),
         F.count("delay_hours").alias("_delay_n"),
@@ -69,7 +80,7 @@ def start_delivery_kpis(
     )
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
-        finish_kpis(batch).write.mode("overwrite").parquet(out)
+        finish_kpis(batch, dims).write.mode("overwrite").parquet(out)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_table)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -77,4 +88,4 @@ def start_delivery_kpis(
 
 
 def delivery_kpis_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*KPI_COLUMNS).orderBy(F.col("breach_pct").desc_nulls_last(), "region")
+    return spark.read.parquet(out).select("region", *KPI_COLUMNS).orderBy(F.col("breach_pct").desc_nulls_last(), "region")

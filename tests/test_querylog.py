@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from palletwise import jobs
 from palletwise.functions.screening import sql_verdict
-from palletwise.operators.querylog import enum_domains, run_statements, scores, ungrounded
+from palletwise.operators.querylog import answer_rows, enum_domains, run_statements, scores, statement_results, ungrounded, with_true_answers
 from palletwise.schemas import EVAL_RUNS, NARRATIONS
 from palletwise.sources.tables import read_table
 from tests.conftest import data_dir
@@ -80,7 +80,7 @@ def test_statements_read_the_views_only_and_run_to_their_end(spark, scratch):
     out = run_statements(spark, views, spark.createDataFrame([(x,) for x in sql], "generated_sql string"), f"{scratch}/out")
     got = {r.sql: r for r in out.collect()}
     assert got[sql[0]].error is None and got[sql[0]]["columns"] == ["name", "n"]
-    assert spark.read.parquet(got[sql[0]].result).count() == 3
+    assert answer_rows(spark, f"{scratch}/out").filter(F.col("number") == got[sql[0]].number).count() == 3
     assert "DIVIDE_BY_ZERO" in got[sql[1]].error
     assert "private" in got[sql[2]].error and "private" in got[sql[3]].error and "outside code" in got[sql[4]].error
 
@@ -101,3 +101,31 @@ def test_filtered_distinct_products_gives_zero_when_nothing_matches(spark):
     assert distinct_products(sales, where=F.col("channel") == "Nowhere").collect()[0].products == 0
     assert distinct_products(sales, where=F.col("channel") == "Wholesale").collect()[0].products == 1
     assert sorted(map(tuple, distinct_products(sales, ["channel"]).collect())) == [("Ecommerce", 1), ("Wholesale", 1)]
+
+
+def test_answers_keep_their_order_and_plain_numbers(spark, scratch):
+    # Made-up statements over a made-up view.
+    views = {"sales": spark.range(0, 3000, 1, 7).selectExpr("id", "CAST(id AS decimal(9,2)) / 4 AS part", "CAST(id AS double) * 1e7 AS big")}
+    ordered, late, empty = "SELECT * FROM sales ORDER BY id DESC", "SELECT 1 / (id - 2999) FROM sales", "SELECT id FROM sales WHERE id < 0"
+    asked = spark.createDataFrame([(ordered,), (late,), (empty,)], "generated_sql string")
+    outcome = run_statements(spark, views, asked, f"{scratch}/out")
+    rows = statement_results(outcome, answer_rows(spark, f"{scratch}/out")).orderBy("row_no").collect()
+    got = [r for r in rows if r.statement == ordered]
+    assert [(r.row_no, r.cells[0]) for r in got] == [(i + 1, str(2999 - i)) for i in range(3000)]
+    assert got[-2].cells == ["1", "0.25", "10000000"] and got[-11].cells == ["10", "2.5", "100000000"]
+    assert [(r.verdict, r.cells) for r in rows if r.statement == late] == [("failed", None)]
+    assert [(r.verdict, r.row_no, r.column_names) for r in rows if r.statement == empty] == [("answered", None, ["id"])]
+
+
+def test_scores_use_the_measure_that_the_question_names(spark):
+    # Made-up runs and measures.
+    runs = spark.createDataFrame(
+        [("m", "Total margin in the NORTH?", "7", "1"), ("m", "Total margin in the NORTH?", "5.01", "1"), ("m", "Anything else?", "1", "1"), ("n", "Cartons?", None, "9")],
+        "model string, question string, got string, expected string",
+    ).selectExpr("model", "question", "got", "CAST(expected AS decimal(20,4)) AS expected", "CAST(NULL AS string) AS error")
+    gold = spark.createDataFrame([("north_margin", Decimal(5)), ("total_margin", Decimal(7)), ("total_cartons", Decimal(9))], "measure string, value decimal(38,4)")
+    got = {(r.model, r.question): (r.runs, r.passed) for r in scores(with_true_answers(runs, gold), by=["model"]).collect()}
+    assert got == {
+        ("m", "Total margin in the NORTH?"): (2, 1), ("m", "Anything else?"): (1, 1), ("m", None): (3, 2),
+        ("n", "Cartons?"): (1, 0), ("n", None): (1, 0),
+    }

@@ -6,6 +6,7 @@ from palletwise import jobs
 from palletwise.plans.star import Star
 from palletwise.sources.tables import read_table
 from palletwise.streaming.deliveries import delivery_kpis_table, start_delivery_kpis
+from palletwise.streaming.sales_mart import sales_mart, start_sales_mart
 from palletwise.streaming.export import ingested_lines, ingested_rejects, start_export_ingest
 from tests.conftest import data_dir
 
@@ -67,3 +68,27 @@ def test_registered_streams_equal_batch(spark):
     assert jobs.ingest_export_stream(spark, root).count() == jobs.load_metrics(spark, root).first()["clean"]
 
 
+def test_sales_mart_counts_reloaded_workbooks_once_across_restarts(spark, scratch):
+    root = data_dir("odd")
+    star = Star(spark, root)
+    raw = read_table(spark, root, "export_rows")
+    feed = f"{scratch}/feed"
+
+    def run():
+        start_sales_mart(spark, feed, star, f"{scratch}/mart", f"{scratch}/rejects", f"{scratch}/ckpt", files_per_batch=3).awaitTermination()
+
+    split_into_files(raw, feed, 3, 1, run)
+    raw.sample(fraction=0.3, seed=1).write.mode("append").parquet(feed)
+    run()
+    once = Star(spark, root)
+    once.export = raw.dropDuplicates(["source_file", "sheet_row"])
+    want = once.sales().groupBy("year", "month", "channel", "category").agg(
+        F.count(F.lit(1)), F.sum("qty_cartons"), F.coalesce(F.sum("revenue"), F.lit(0)), F.coalesce(F.sum("margin"), F.lit(0))
+    )
+    assert sorted(map(tuple, sales_mart(spark, f"{scratch}/mart").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_route_kpis_equal_the_batch_profile(spark):
+    root = data_dir("odd")
+    got = jobs.delivery_kpis_by_route_month_stream(spark, root).drop("breaches", "breach_pct")
+    assert sorted(map(str, got.collect())) == sorted(map(str, jobs.route_delay_profile(spark, root).collect()))

@@ -111,3 +111,13 @@ def test_text_search_end_to_end_ranks_matching_names_first(spark, scratch):
     queries = embed(texts, "query_text", lambda: HashingEncoder(384))
     top = nearest(products, queries, k=3).join(products.select("product_id", "product_name"), "product_id").collect()
     assert len(top) == 3 and all("mango" in r.product_name.lower() for r in top)
+
+
+def test_approximate_search_answers_requests_of_every_width(spark):
+    # Made-up vectors: most have three numbers, a few have two.
+    items = spark.range(40).selectExpr("id AS product_id", "IF(id < 34, array(float(id), 1f, 2f), array(float(id), 1f)) AS embedding")
+    asked = spark.range(4).selectExpr("id AS request_id", "CASE id WHEN 0 THEN array(1f, 2f) WHEN 1 THEN array(1f) WHEN 2 THEN array(3f, 1f, 2f) END AS embedding")
+    ranks = {}
+    for r in approx_nearest(items, asked, 5).collect():
+        ranks.setdefault(r.request_id, []).append(r["rank"])
+    assert {k: sorted(v) for k, v in ranks.items()} == {i: [1, 2, 3, 4, 5] for i in range(3)}
