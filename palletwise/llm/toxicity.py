@@ -1,10 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts become TF-IDF vectors over the words that tell toxic and other
-examples apart. An inverted index keeps, for every word and every block of
-examples, the largest weight in the block. A search visits blocks in order of
-the best cosine they could hold and stops when no block can improve the result,
-so its neighbours are exact. Votes weighted by cosine give the score.
+Texts become TF-IDF vectors over all their words. Words that tell toxic and
+other examples apart weigh more, and none is left out. An inverted index lists
+the examples that hold each word. For frequent words, whose lists are long, it
+also keeps the largest weight in every block of examples. A search adds up the
+lists of the other words, and reads the frequent ones only for examples that
+could still be among the nearest by their block's largest weights, so its
+neighbours are exact. Votes weighted by cosine give the score.
 """
 
 from __future__ import annotations
@@ -21,74 +23,159 @@ from pyspark.sql import DataFrame, functions as F
 WORD = re.compile(r"\w+")
 # At most this many labelled rows are used to fit the index.
 MAX_EXAMPLES = 20_000
-MIN_CHI2 = 30.0
-MAX_TERMS = 300
-BLOCK = 64
+# Chi-square at which a word's squared weight doubles.
+TELLING_CHI2 = 10.0
+# Words in more than this share of the examples count as frequent.
+FREQUENT = 1 / 16
+BLOCK = 256
 NEIGHBOURS = 25
 PRIOR_WEIGHT = 1.0
+# Texts scored together.
+_TEXTS = 128
+
+
+def count_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of each text's distinct words, how often each occurs, and the number of words per text."""
+    found = [Counter(WORD.findall((t or "").lower())) for t in texts]
+    words = np.array([w for c in found for w in c], object)
+    hashes = pd.util.hash_array(words, categorize=False) if len(words) else np.array([], np.uint64)
+    return hashes, np.array([n for c in found for n in c.values()], np.int32), np.array([len(c) for c in found], np.int64)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each range, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 @dataclass
 class ToxicityIndex:
-    """Examples as rows of unit TF-IDF vectors, in blocks with their largest weight per word."""
+    """Examples as unit TF-IDF vectors, listed by word.
 
-    terms: dict[str, int]
-    idf: np.ndarray
-    vectors: np.ndarray
+    `words` are sorted hashes with their `weights`; any other word weighs `other`.
+    The examples with word i are `rows[starts[i]:starts[i + 1]]`, with their
+    vectors' `values`.
+    """
+
+    words: np.ndarray
+    weights: np.ndarray
+    other: float
+    starts: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
     prior: float
-    bounds: np.ndarray = field(init=False)
-    seen: dict = field(default_factory=dict, init=False, repr=False)
+    column: np.ndarray = field(init=False, repr=False)
+    frequent: np.ndarray = field(init=False, repr=False)
+    bounds: np.ndarray = field(init=False, repr=False)
 
     def __post_init__(self):
-        edges = np.arange(0, len(self.vectors), BLOCK)
-        self.bounds = np.maximum.reduceat(self.vectors, edges, axis=0) if len(edges) else np.zeros((0, len(self.terms)))
+        sizes = np.diff(self.starts)
+        often = np.flatnonzero(sizes > max(FREQUENT * len(self.ids), 1))
+        self.column = np.full(len(self.words), -1, np.int32)
+        self.column[often] = np.arange(len(often))
+        self.frequent = np.zeros((len(self.ids), len(often)), np.float32)
+        at = _ranges(self.starts[often], sizes[often])
+        self.frequent[self.rows[at], np.repeat(np.arange(len(often)), sizes[often])] = self.values[at]
+        edges = np.arange(0, len(self.ids), BLOCK)
+        self.bounds = np.maximum.reduceat(self.frequent, edges, axis=0) if len(edges) else self.frequent
+
+    @property
+    def vectors(self) -> np.ndarray:
+        """The examples' vectors in full, one column per word; for small indexes."""
+        full = np.zeros((len(self.ids), len(self.words)), np.float32)
+        full[self.rows, np.repeat(np.arange(len(self.words)), np.diff(self.starts))] = self.values
+        return full
 
     def nearest(self, query: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the `k` examples nearest to a unit vector, ties to the earlier row."""
+        """Rows and cosines of the `k` examples nearest to a vector with one value per word, ties to the smaller id."""
         words = np.flatnonzero(query)
-        weights = query[words]
-        best = self.bounds[:, words] @ weights
-        rows, scores = np.array([], int), np.array([])
-        for block in np.argsort(-best, kind="stable"):
-            if best[block] <= 0 or (len(scores) == k and best[block] < scores[-1]):
-                break
-            at = slice(block * BLOCK, (block + 1) * BLOCK)
-            cosine = self.vectors[at, words] @ weights
-            rows = np.append(rows, np.arange(len(cosine)) + block * BLOCK)
-            scores = np.append(scores, cosine)
-            order = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[order], scores[order]
-        return rows[scores > 0], scores[scores > 0]
+        return next(self.search([(words, query[words])], k))
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As `nearest`, for several vectors, each given by the positions of its words and their weights."""
+        scores = np.zeros((len(queries), len(self.ids)), np.float32)
+        often = np.zeros((len(queries), self.frequent.shape[1]), np.float32)
+        for i, (words, weights) in enumerate(queries):
+            column = self.column[words]
+            often[i, column[column >= 0]] = weights[column >= 0]
+            words, weights = words[column < 0], weights[column < 0]
+            sizes = self.starts[words + 1] - self.starts[words]
+            at = _ranges(self.starts[words], sizes)
+            scores[i] = np.bincount(self.rows[at], self.values[at] * np.repeat(weights, sizes), len(self.ids))
+        if scores.size:
+            # What the k-th nearest reaches at least; the slack covers rounding.
+            enough = -np.partition(-scores, k - 1, axis=1)[:, k - 1] - 1e-5 if len(self.ids) >= k else np.zeros(len(queries))
+            edges = np.arange(0, len(self.ids), BLOCK)
+            best = np.maximum.reduceat(scores, edges, axis=1) + often @ self.bounds.T
+            for block, at in enumerate(edges):
+                open_to = np.flatnonzero(best[:, block] >= enough)
+                scores[open_to, at : at + BLOCK] += often[open_to] @ self.frequent[at : at + BLOCK].T
+        for found in scores:
+            least = np.partition(found, len(found) - k)[len(found) - k] if len(found) > k else 0
+            rows = np.flatnonzero((found >= least) & (found > 0))
+            rows = rows[np.lexsort((self.ids[rows], -found[rows]))][:k]
+            yield rows, found[rows].astype(float)
+
+    def score_all(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text its score from 0 to 1 and the ids of up to five nearest examples; the prior where none is near."""
+        for begin in range(0, len(texts), _TEXTS):
+            hashes, counts, sizes = count_words(texts[begin : begin + _TEXTS])
+            distinct, number = np.unique(hashes, return_inverse=True)
+            place = np.searchsorted(self.words, distinct)
+            known = (place < len(self.words)) & (np.append(self.words, np.uint64(0))[place] == distinct)
+            weights = np.where(known, np.append(self.weights, 0)[place], self.other)[number] * (1 + np.log(counts))
+            place, known = place[number], known[number]
+            queries, end = [], 0
+            for size in sizes.tolist():
+                mine = slice(end, end + size)
+                end += size
+                norm = np.linalg.norm(weights[mine]) or 1.0
+                queries.append((place[mine][known[mine]], weights[mine][known[mine]] / norm))
+            for rows, cosines in self.search(queries):
+                votes = cosines @ self.labels[rows] + PRIOR_WEIGHT * self.prior
+                yield float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[rows[:5]].tolist()
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Score from 0 to 1 and the ids of up to five nearest examples; the prior where no word is known."""
-        found = Counter(w for w in WORD.findall((text or "").lower()) if w in self.terms)
-        if not found:
-            return self.prior, []
-        key = tuple(sorted(found.items()))
-        if key not in self.seen:
-            if len(self.seen) > 50_000:
-                self.seen.clear()
-            query = np.zeros(len(self.terms))
-            for w, n in key:
-                query[self.terms[w]] = (1 + np.log(n)) * self.idf[self.terms[w]]
-            rows, cosines = self.nearest(query / np.linalg.norm(query))
-            votes = cosines @ self.labels[rows] + PRIOR_WEIGHT * self.prior
-            self.seen[key] = float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[rows[:5]].tolist()
-        return self.seen[key]
-
-
-def fit(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, min_chi2: float = MIN_CHI2, max_terms: int = MAX_TERMS
-) -> ToxicityIndex:
+        """Score and nearest examples of one text."""
+        return next(self.score_all([text]))
+
+
+def _document_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words in two or more documents, and the number of documents with each."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, waiting, size = pd.Series(dtype="int64"), [], 0
+        for batch in batches:
+            for at in range(0, len(batch), _TEXTS):
+                waiting.append(count_words(batch["text"].iloc[at : at + _TEXTS].tolist())[0])
+                size += len(waiting[-1])
+                if size > 1 << 21:
+                    words, n = np.unique(np.concatenate(waiting), return_counts=True)
+                    total, waiting, size = total.add(pd.Series(n, words.view(np.int64)), fill_value=0), [], 0
+        words, n = np.unique(np.concatenate([np.array([], np.uint64), *waiting]), return_counts=True)
+        total = total.add(pd.Series(n, words.view(np.int64)), fill_value=0)
+        for at in range(0, len(total), 100_000):
+            part = total.iloc[at : at + 100_000]
+            yield pd.DataFrame({"word": part.index.to_numpy("int64"), "n": part.to_numpy("int64")})
+
+    counts = docs.select("text").mapInPandas(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = counts.where("n > 1").toArrow()
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found["n"].to_numpy()[order]
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityIndex:
     """Build the index from the texts of `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks.
 
     At most `max_examples` labels are used, chosen by a hash of their ids; an id
-    with several labels is toxic if one says so. The words are the `max_terms`
-    that tell the labels apart best. Equal texts count once, with their
-    commonest label. Without examples the index scores every text 0.
+    with several labels is toxic if one says so. Equal texts count once, with
+    their commonest label. A word's weight follows from the number of documents
+    in `docs` that hold it and from the chi-square of its presence against the
+    label. The driver holds the words of two or more documents, whose number
+    grows more slowly than the texts. Without examples the index scores every
+    text 0.
     """
     chosen = (
         labels.where("toxic is not null and doc_id is not null")
@@ -97,64 +184,68 @@ def fit(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [count_words([t])[:2] for t in batch["text"]]
+            yield batch[["doc_id", "toxic"]].assign(words=[w.tobytes() for w, _ in found], counts=[n.tobytes() for _, n in found])
+
     some = (
-        docs.select("doc_id", "text")
+        docs.select(F.col("doc_id").cast("long"), "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy(F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"), F.avg(F.col("toxic").cast("double")).alias("share"))
-        .select("doc_id", (F.col("share") >= 0.5).cast("int").alias("toxic"), F.regexp_extract_all("text", F.lit(r"(?U)\w+"), F.lit(0)).alias("words"))
-        .persist()
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg(F.col("toxic").cast("double")) >= 0.5).cast("int").alias("toxic"))
+        .mapInPandas(run, "doc_id long, toxic int, words binary, counts binary")
+        .toArrow()
+    )
+    ids, toxic = some["doc_id"].to_numpy(), some["toxic"].to_numpy().astype(float)
+    hashes = np.frombuffer(b"".join(some["words"].to_pylist()), np.uint64)
+    counts = np.frombuffer(b"".join(some["counts"].to_pylist()), np.int32)
+    sizes = np.array([len(w.as_py()) // 8 for w in some["words"]], np.int64)
+    del some
+    total, positive, n_docs = len(ids), toxic.sum(), docs.count()
+
+    shared, n_shared = _document_counts(docs)
+    words = np.union1d(shared, hashes)
+    holders = np.ones(len(words))
+    holders[np.searchsorted(words, shared)] = n_shared
+    term = np.searchsorted(words, hashes)
+    row = np.repeat(np.arange(total), sizes)
+    n, hits = np.bincount(term, minlength=len(words)), np.bincount(term, toxic[row], len(words))
+    gap = hits - n * positive / max(total, 1)
+    spread = n * np.maximum(total - n, 1) * max(positive * (total - positive), 1)
+    chi2 = np.divide(gap * gap * float(total) ** 3, spread, out=np.zeros(len(words)), where=n > 0)
+    weights = (np.log((1 + n_docs) / (1 + holders)) + 1) * np.sqrt(1 + chi2 / TELLING_CHI2)
+    values = (1 + np.log(counts)) * weights[term]
+    values /= np.sqrt(np.bincount(row, values * values, total))[row]
+
+    # Examples with the same leading frequent word, mostly of one language, share blocks, which keeps the blocks' largest weights low.
+    lead = np.full(total, -1)
+    often = np.flatnonzero(n[term] > FREQUENT * total)
+    often = often[np.argsort(values[often], kind="stable")]
+    lead[row[often]] = term[often]
+    ranked = np.lexsort((ids, lead))
+    place = np.empty(total, np.int32)
+    place[ranked] = np.arange(total)
+    order = np.argsort(term, kind="stable")
+    return ToxicityIndex(
+        words, weights.astype(np.float32), float(np.log((1 + n_docs) / 2) + 1), np.append(0, np.cumsum(n)),
+        place[row[order]], values[order].astype(np.float32), toxic[ranked], ids[ranked], float(positive / max(total, 1)),
     )
-    try:
-        total, positive = some.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-        counts = (
-            some.select("toxic", F.explode(F.array_distinct("words")).alias("term"))
-            .groupBy("term")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("pos"))
-        )
-        expected = F.col("n") * positive / max(total, 1)
-        gap = F.col("pos") - expected
-        # Chi-square of a word's presence against the label.
-        chi2 = gap * gap * total * total / (F.col("n") * positive * F.greatest(F.lit(total) - F.col("n"), F.lit(1)) * max(total - positive, 1)) * total
-        telling = counts.where((chi2 > min_chi2) & (F.col("n") >= 5)).orderBy(chi2.desc(), "term").limit(max_terms)
-        best = telling.select("term", "n").collect() if positive else []
-        terms = {r.term: i for i, r in enumerate(best)}
-        idf = np.array([np.log((1 + total) / (1 + r.n)) + 1 for r in best])
-        # At most `max_terms` words, so they are broadcast.
-        known = F.broadcast(docs.sparkSession.createDataFrame([(t,) for t in terms], "term string"))
-        found = (
-            some.select("doc_id", "toxic", F.explode("words").alias("term"))
-            .join(known, "term")
-            .groupBy("doc_id", "toxic", "term")
-            .count()
-            .collect()
-        )
-    finally:
-        some.unpersist()
-    rows = sorted({(r.doc_id, r.toxic) for r in found})
-    place = {doc_id: i for i, (doc_id, _) in enumerate(rows)}
-    vectors = np.zeros((len(rows), len(terms)), np.float32)
-    for r in found:
-        vectors[place[r.doc_id], terms[r.term]] = (1 + np.log(r["count"])) * idf[terms[r.term]]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    labels = np.array([toxic for _, toxic in rows], float)
-    # Toxic share of the examples without any telling word.
-    prior = (positive - labels.sum()) / max(total - len(rows), 1)
-    return ToxicityIndex(terms, idf, vectors, labels, np.array([i for i, _ in rows]), float(prior))
 
 
 def score_texts(docs: DataFrame, index: ToxicityIndex, text: str = "text") -> DataFrame:
     """`docs` with `score` (0 to 1, higher: likelier toxic) and `evidence` (ids of the nearest examples).
 
-    NULL and empty texts, and texts without a telling word, get the share of
-    toxic examples among such texts. Columns with those names are replaced.
+    NULL and empty texts, and texts that share no word with an example, get the
+    share of toxic examples. Columns with those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.score(t) for t in texts], columns=["score", "evidence"])
+            yield pd.DataFrame(list(shared.value.score_all(texts.tolist())), columns=["score", "evidence"])
 
     kept = [c for c in docs.columns if c.lower() not in ("score", "evidence")]
     scored = docs.select(*[docs[f"`{c}`"] for c in kept], run(F.col(text)).alias("_scored"))
