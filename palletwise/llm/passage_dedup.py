@@ -9,7 +9,9 @@ each text many times over the network, so the work narrows in steps:
    by hash. Equal windows have equal anchors, and neighbouring windows mostly
    share one. Each block reports the distinct texts around its anchors as
    hashes. A text that an earlier document holds whole is settled by that; texts
-   that share an anchor and differ need comparing.
+   that share an anchor and differ need comparing. An anchor inside a frequent
+   phrase can have very many texts, so those are reported window by window,
+   which spreads them over all buckets and settles them at once.
 3. Those texts are sorted in suffix order. A suffix whose
    previous or next smaller position in that order (smaller by document) shares
    at least `LENGTH` bytes has an earlier match.
@@ -37,6 +39,10 @@ LENGTH = 50
 GRAM = 16
 BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20
+# Anchors with about this many different texts or more are handled window by window.
+CROWDED = 4096
+# Crowded anchors are looked for in about this many blocks. A missed one costs time, not correctness.
+SAMPLE_BLOCKS = 32
 LAST = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.int64).astype(np.uint64)
@@ -160,14 +166,48 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
         yield int(bucket[part[0]]), part
 
 
-def _report_anchors(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Each block's distinct texts around anchors, as hashes with their first document, by bucket of anchors."""
+def crowded_anchors(blocks: DataFrame, limit: int) -> np.ndarray:
+    """Sorted hashes of the anchors with about `limit` different texts or more, estimated from some of the blocks."""
+    step = max(1, blocks.count() // SAMPLE_BLOCKS)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for data in batch["data"]:
+                _, ends, text = _open(data)
+                _, _, anchor, content = anchors(text, ends)
+                found, n = np.unique(anchor[np.unique(content, return_index=True)[1]], return_counts=True)
+                yield pd.DataFrame({"anchor": found.view(np.int64), "n": n})
+
+    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(step)) == 0).select("data")
+    counts = some.mapInPandas(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * step >= limit).select("anchor").collect()
+    return np.sort(np.array([r.anchor for r in found], np.int64).view(np.uint64))
+
+
+def _windows(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every window of some runs."""
+    counts = last - first + 1
+    starts = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in range(LENGTH):
+        hashes = hashes * np.uint64(_BASE) + _VALUES[text[starts + k]]
+    return starts, (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+
+
+def _report_anchors(blocks: DataFrame, buckets: int, crowded: np.ndarray) -> DataFrame:
+    """Each block's distinct texts around anchors, as hashes with their first document, by bucket of anchors.
+
+    Windows around `crowded` anchors are reported as texts with anchors of their own.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, data in zip(batch["block"], batch["data"]):
                 keys, ends, text = _open(data)
-                first, _, anchor, content = anchors(text, ends)
+                first, last, anchor, content = anchors(text, ends)
+                many = _among(anchor, crowded)
+                starts, hashes = _windows(text, first[many], last[many])
+                first, anchor, content = (np.append(a[~many], b) for a, b in ((first, starts), (anchor, hashes), (content, hashes)))
                 contents, lo, _, at = _distinct(content, keys[np.searchsorted(ends, first, side="right")])
                 order = np.argsort(anchor[at])
                 anchor, contents, lo = anchor[at][order], contents[order], lo[order]
@@ -291,10 +331,13 @@ def _match_texts(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["bucket", "block", "data"])
 
 
-def _cut(data: bytes, judged: list[bytes] | None, matches: list[bytes] | None) -> Iterator[tuple]:
+def _cut(data: bytes, judged: list[bytes] | None, matches: list[bytes] | None, crowded: np.ndarray) -> Iterator[tuple]:
     """(key, bytes, removed, spans, kept text) of each document of a block."""
     keys, ends, text = _open(data)
-    first, last, _, content = anchors(text, ends)
+    first, last, anchor, content = anchors(text, ends)
+    many = _among(anchor, crowded)
+    starts, hashes = _windows(text, first[many], last[many])
+    first, last, content = (np.append(a[~many], b) for a, b in ((first, starts), (last, starts), (content, hashes)))
     owner = keys[np.searchsorted(ends, first, side="right")]
     change = np.zeros(len(text) + 1, np.int32)
 
@@ -326,18 +369,20 @@ def _cut(data: bytes, judged: list[bytes] | None, matches: list[bytes] | None) -
         begin = end
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", crowded_at: int = CROWDED) -> DataFrame:
     """Each row of `docs` as `key`, `n_bytes`, `n_removed`, `n_spans` and `kept`, its remaining UTF-8 bytes.
 
     `key` is a whole number that orders the documents. Rows with a NULL key come
     after all others and, like repeated keys, never count as earlier than each
     other. NULL and empty texts have no bytes. Strings are compared as they
-    stand in the input, not in what is left of it.
+    stand in the input, not in what is left of it. Anchors with about
+    `crowded_at` texts or more are split by window; the result is the same.
     """
     blocks = stored_by(pack_blocks(docs, key, text), "block", "text_blocks")
     total = blocks.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, -(-int(total) // BUCKET_BYTES))
-    judged = _report_anchors(blocks, buckets).groupBy("bucket").applyInPandas(_judge_anchors, PACKED)
+    crowded = crowded_anchors(blocks, crowded_at)
+    judged = _report_anchors(blocks, buckets, crowded).groupBy("bucket").applyInPandas(_judge_anchors, PACKED)
     judged = stored(judged.groupBy("block").agg(F.collect_list("data").alias("judged")), "judged_anchors")
     texts = _report_texts(blocks.select("block", "data").join(judged, "block"), buckets)
     matches = texts.groupBy("bucket").applyInPandas(_match_texts, PACKED)
@@ -346,7 +391,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data, j, m in zip(batch["data"], batch["judged"], batch["matches"]):
-                rows = list(_cut(data, j, m))
+                rows = list(_cut(data, j, m, crowded))
                 yield pd.DataFrame(rows, columns=["key", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"key": "Int64"})
 
     cut = blocks.select("block", "data").join(judged, "block", "left").join(matches, "block", "left").drop("block").mapInPandas(

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,9 +50,23 @@ def test_repeated_passages(docs):
         want.append((i, len(b), sum(gone), spans, bytes(c for c, g in zip(b, gone) if not g)))
     got = passage_dedup.remove_repeated_passages(docs).collect()
     assert Counter((last if r[0] is None else r[0], *r[1:4], bytes(r[4])) for r in got) == Counter(want)
+    split = passage_dedup.remove_repeated_passages(docs, crowded_at=2).collect()
+    assert Counter(map(str, split)) == Counter(map(str, got))
     assert passage_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_texts_around_a_frequent_phrase_are_spread(spark):
+    phrase = "terms and conditions apply to every order"
+    rows = [(i, f"{RNG.getrandbits(200):x} {phrase} {RNG.getrandbits(200):x}") for i in range(400)]
+    blocks = passage_dedup.pack_blocks(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").persist()
+    crowded = passage_dedup.crowded_anchors(blocks, 100)
+    assert len(crowded)
+    texts = Counter()
+    for r in passage_dedup._report_anchors(blocks, 1, crowded).collect():
+        texts.update(passage_dedup._unpack(r.data, np.uint32, np.uint64, np.int64)[0].tolist())
+    assert max(texts.values()) < 100
+
+
 def test_near_duplicate_groups(docs):
     got = simhash.near_duplicates(docs).collect()
     rows = DOCS
