@@ -1,4 +1,4 @@
-"""Removal of passages that already occur in an earlier document, with longest-previous-factor arrays.
+"""Removal of passages that already occur in an earlier document, by equal windows of bytes.
 
 A byte goes when a string of `LENGTH` bytes that covers it also starts in a
 document with a smaller id. Deciding this for every position at once would send
@@ -12,9 +12,9 @@ each text many times over the network, so the work narrows in steps:
    that share an anchor and differ need comparing. An anchor inside a frequent
    phrase can have very many texts, so those are reported window by window,
    which spreads them over all buckets and settles them at once.
-3. Those texts are sorted in suffix order. A suffix whose
-   previous or next smaller position in that order (smaller by document) shares
-   at least `LENGTH` bytes has an earlier match.
+3. The windows of those texts are sorted by their bytes and then by document. A
+   window has an earlier match if the first of its equals is in an earlier
+   document.
 4. The blocks take the matches back and cut the covered bytes.
 
 Each step sends a distinct anchor or text once per block, so a passage found in
