@@ -2,7 +2,7 @@
 
 The first pass scatters rows into buckets that fit in a task's memory, by a
 seeded hash, and writes them. The second pass permutes each bucket with a
-Fisher-Yates shuffle and deals the permuted rows out to the shards. Buckets
+Fisher-Yates shuffle, writes it and deals the permuted rows out to the shards. Buckets
 follow each other in one global order, so position modulo the number of shards
 gives shards whose row counts differ by at most one.
 """
@@ -33,19 +33,23 @@ def shuffle_into_shards(
     nbytes = F.coalesce(F.octet_length(F.col(f"row.`{text}`")), F.lit(0)) + 64
     total = rows.agg(F.sum(nbytes)).first()[0] or 0
     buckets = max(1, -(-int(total) // bucket_bytes))
-    place = F.xxhash64(F.lit(seed), F.monotonically_increasing_id(), F.col(f"row.`{text}`"))
+    rows = rows.withColumn("n", F.monotonically_increasing_id())
+    place = F.xxhash64(F.lit(seed), "n", F.col(f"row.`{text}`"))
     scattered = stored(rows.withColumn("bucket", F.pmod(place, F.lit(buckets))), "shard_buckets")
 
     sizes = scattered.groupBy("bucket").count()
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     starts = sizes.select("bucket", before.alias("start"))
-    permuted = (
+    in_order = F.array_sort(F.collect_list(F.struct("n", "row")), lambda a, b: F.signum(a["n"] - b["n"]).cast("int"))
+    # Written once, so that a lost executor cannot give rows other places.
+    permuted = stored(
         scattered.repartition(buckets, "bucket")
         .groupBy("bucket")
-        .agg(F.collect_list("row").alias("rows"))
+        .agg(F.transform(in_order, lambda r: r["row"]).alias("rows"))
         .join(starts, "bucket")
         .select("start", F.posexplode(F.shuffle("rows", seed)).alias("i", "row"))
-        .withColumn("at", F.col("start") + F.col("i"))
+        .select("row", (F.col("start") + F.col("i")).alias("at")),
+        "permuted_buckets",
     )
     return permuted.select(
         "row.*",

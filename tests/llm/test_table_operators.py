@@ -140,7 +140,9 @@ def test_text_statistics_and_cascade(docs):
 
 
 def test_shards(docs):
-    got = sharding.shuffle_into_shards(docs, 7, bucket_bytes=1500).collect()
+    sharded = sharding.shuffle_into_shards(docs, 7, bucket_bytes=1500)
+    assert all("permuted_buckets" in f for f in sharded.inputFiles())
+    got = sharded.collect()
     assert Counter((r.doc_id, r.text) for r in got) == Counter((i, t) for i, t, _ in DOCS)
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(7)}
     assert all(x == list(range(len(x))) for x in slots.values())
