@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from palletwise.llm import decontaminate, html_text, labelled_pages, passage_dedup, piece_codec, quality_rules, secret_scan, sharding, simhash, toxicity, url_filter
+from palletwise.llm import decontaminate, html_text, labelled_pages, minhash_join, passage_dedup, piece_codec, quality_rules, secret_scan, sharding, simhash, toxicity, url_filter
 from palletwise.session import prepare
 
 SHARDS = 24
@@ -142,3 +142,9 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of earlier documents."""
     cut = passage_dedup.remove_repeated_passages(table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of each document by the similarity of its five-word shingles."""
+    found = minhash_join.near_duplicates(table(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
