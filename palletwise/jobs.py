@@ -25,12 +25,14 @@ from palletwise.operators.querylog import (
     append_audit,
     audit_records,
     enum_domains as domains,
+    needs_key,
     query_views,
     recent,
     run_statements,
     scores,
     statement_results,
     ungrounded,
+    unnumbered,
     with_true_answers,
 )
 from palletwise.operators.storage import merge_counts
@@ -438,9 +440,18 @@ def enum_domains(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
     return domains(frames, {"sales_margin": ["category", "channel"], "delivery_performance": ["region"]}, limit)
 
 
-def metric_views(star: Star) -> dict[str, DataFrame]:
-    """The three views a caller's SQL may read, also under their v_-prefixed warehouse names."""
-    views = {"sales_margin": star.sales(numbered=True), "delivery_performance": star.performance, "storage_cost": star.storage(keyed=True)}
+VIEW_KEYS = ("order_line_id", "storage_cost_id")
+
+
+def metric_views(star: Star, numbered: bool = True) -> dict[str, DataFrame]:
+    """The three views a caller's SQL may read, also under their v_-prefixed warehouse names.
+
+    Numbering rows costs a sort of the whole fact. Without `numbered` the surrogate keys are columns that fail when read.
+    """
+    views = {"sales_margin": star.sales(numbered), "delivery_performance": star.performance, "storage_cost": star.storage(numbered)}
+    if not numbered:
+        for name, key in zip(("sales_margin", "storage_cost"), VIEW_KEYS):
+            views[name] = views[name].select(unnumbered(key), "*")
     return {**views, **{f"v_{name}": df for name, df in views.items()}}
 
 
@@ -451,9 +462,11 @@ EXAMPLE_QUESTION_SQL = (
 
 
 def view_query(spark: SparkSession, root: str, sql: str = EXAMPLE_QUESTION_SQL) -> DataFrame:
-    """Run a caller's screened SELECT over the three metric views."""
+    """Run a caller's screened SELECT over the three metric views, numbering their rows only if it asks for the keys."""
 
-    return query_views(spark, metric_views(Star(spark, root)), sql)
+    star = Star(spark, root)
+    answer = query_views(spark, metric_views(star, numbered=False), sql)
+    return query_views(spark, metric_views(star), sql) if needs_key(answer, VIEW_KEYS) else answer
 
 
 def _answered(star: Star, runs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:

@@ -7,12 +7,11 @@ statement at a time, because a SQL text can only be planned by the session.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from palletwise.functions.rounding import pct
 from palletwise.functions.screening import sql_verdict, trimmed_sql
@@ -125,17 +124,22 @@ def enum_domains(frames: Mapping[str, DataFrame], columns: Mapping[str, list[str
     return kept.groupBy("view_name", "column_name").agg(F.array_sort(F.collect_list("value")).alias("values"))
 
 
-# Functions that call code outside the query.
-OUTSIDE_CALL = re.compile(r"\b(reflect|java_method|try_reflect)`?\s*\(", re.I)
-RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
+# Functions that run Java code by name; a session for callers' SQL doesn't have them.
+OUTSIDE_CALLS = ("reflect", "java_method", "try_reflect")
+# Leaves of a plan that hold no relation's rows: no FROM clause, literal rows, and a name defined by WITH.
+ROWLESS_LEAVES = ("OneRowRelation", "LocalRelation", "CTERelationRef")
+USER_CODE = "org.apache.spark.sql.catalyst.expressions.UserDefinedExpression"
 
 
 def view_session(spark: SparkSession, views: Mapping[str, DataFrame]) -> SparkSession:
-    """A session of its own that sees the views, with direct file reads off; the caller's stays as it is."""
+    """A session of its own that sees the views, with direct file reads and calls of Java code off; the caller's stays as it is."""
     own = spark.newSession()
     for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
         own.conf.set(key, spark.conf.get(key))
     own.conf.set("spark.sql.runSQLOnFiles", "false")
+    functions = own._jsparkSession.sessionState().functionRegistry()
+    for name in OUTSIDE_CALLS:
+        functions.dropFunction(own._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
     for name, df in views.items():
         # A view belongs to the session that its DataFrame was made in, so the plan moves over.
         moved = own._jvm.org.apache.spark.sql.classic.Dataset.ofRows(own._jsparkSession, df._jdf.logicalPlan())
@@ -143,15 +147,55 @@ def view_session(spark: SparkSession, views: Mapping[str, DataFrame]) -> SparkSe
     return own
 
 
+def _each(seq) -> Iterator:
+    """Items of a Scala sequence."""
+    return (seq.apply(i) for i in range(seq.length()))
+
+
+def _kind(node) -> str:
+    return node.getClass().getSimpleName()
+
+
+def _is_view(node, views: Mapping[str, DataFrame]) -> bool:
+    """Whether a plan node is one of the session's own `views`, not a global or stored one of that name."""
+    if _kind(node) != "View" or not node.isTempView():
+        return False
+    name = node.desc().identifier()
+    return name.database().isEmpty() and name.table().lower() in views
+
+
+def outside_reads(session: SparkSession, plan, views: Mapping[str, DataFrame]) -> list[str]:
+    """What an analysed plan reads or calls besides `views`, subqueries included.
+
+    The walk stops at the views, whose own plans may read anything.
+    """
+    user_code = session._jvm.java.lang.Class.forName(USER_CODE, False, session._jsparkSession.getClass().getClassLoader())
+    found, nodes = [], [plan]
+    while nodes:
+        node = nodes.pop()
+        if _is_view(node, views):
+            continue
+        children = list(_each(node.children()))
+        if _kind(node) == "View" or not children and _kind(node).rstrip("$") not in ROWLESS_LEAVES:
+            found.append(node.simpleString(10))
+            continue
+        nodes += children + list(_each(node.subqueries()))
+        expressions = list(_each(node.expressions()))
+        while expressions:
+            e = expressions.pop()
+            if user_code.isInstance(e):
+                found.append(e.toString())
+            expressions += _each(e.children())
+    return sorted(set(found))
+
+
 def plan_statement(session: SparkSession, views: Mapping[str, DataFrame], statement: str) -> DataFrame:
-    """Plan a screened statement that reads nothing but `views` and calls no outside code."""
-    if OUTSIDE_CALL.search(statement):
-        raise ValueError("the statement calls outside code")
-    parsed = session._jsparkSession.sessionState().sqlParser().parsePlan(statement).treeString()
-    other = sorted({r for r in RELATION.findall(parsed) if r.lower() not in views})
+    """Plan a screened statement in a `view_session`; one that reads more than `views` or calls outside code is refused."""
+    planned = session.sql(statement)
+    other = outside_reads(session, planned._jdf.queryExecution().analyzed(), views)
     if other:
-        raise ValueError(f"the statement reads other relations than the views: {', '.join(other)}")
-    return session.sql(statement)
+        raise ValueError(f"the statement uses more than the views: {'; '.join(other)}")
+    return planned
 
 
 def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -> DataFrame:
@@ -162,7 +206,23 @@ def query_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -
     return plan_statement(view_session(spark, views), views, statement)
 
 
-def cell_text(col: str, kind: T.DataType) -> F.Column:
+def unnumbered(key: str) -> Column:
+    """Stands in for a costly surrogate key until `needs_key` shows that a statement uses it; reading it fails."""
+    return F.raise_error(F.lit(f"{key} is not numbered")).cast("bigint").alias(key)
+
+
+def needs_key(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether `df` still reads an `unnumbered` key of that name once unused columns are pruned."""
+    nodes, marks = [df._jdf.queryExecution().optimizedPlan()], [f"{key} is not numbered" for key in keys]
+    while nodes:
+        node = nodes.pop()
+        nodes += [*_each(node.children()), *_each(node.subqueries())]
+        if any(mark in e.toString() for e in _each(node.expressions()) for mark in marks):
+            return True
+    return False
+
+
+def cell_text(col: str, kind: T.DataType) -> Column:
     """A result cell as text, numbers in plain notation without trailing decimal zeros."""
     text = F.col(col).cast("string")
     if not isinstance(kind, T.NumericType):

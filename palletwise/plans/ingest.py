@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from palletwise.functions.cleaning import (
     canonical_key,
@@ -116,20 +116,42 @@ def quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean_lines(flagged), rejects(flagged)
 
 
+def _bounds() -> dict[str, F.Column]:
+    """Lowest and highest customer and date, as aggregates over an order's lines."""
+    return {
+        "_c_lo": F.min("customer_id"), "_c_hi": F.max("customer_id"),
+        "_d_lo": F.min("order_date"), "_d_hi": F.max("order_date"),
+    }
+
+
 def header_bounds(lines: DataFrame) -> DataFrame:
     """Per order, the lowest and highest customer and date of its lines (one shuffle)."""
-    return lines.groupBy("order_id").agg(
-        F.min("customer_id").alias("_c_lo"),
-        F.max("customer_id").alias("_c_hi"),
-        F.min("order_date").alias("_d_lo"),
-        F.max("order_date").alias("_d_hi"),
-    )
+    return lines.groupBy("order_id").agg(*[c.alias(name) for name, c in _bounds().items()])
 
 
 def _disagrees() -> F.Column:
     return (F.col("_c_lo") != F.col("_c_hi")) | (F.col("_d_lo") != F.col("_d_hi"))
 
 
+def _agreed() -> F.Column:
+    """True, or an error that names the order where its lines disagree."""
+    guard = F.raise_error(F.concat(F.lit("order lines disagree on customer or date, order "), F.col("order_id").cast("string")))
+    return F.when(_disagrees(), guard.cast("boolean")).otherwise(F.lit(True))
+
+
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Each clean line with its order's customer and date in place of its own; disagreeing lines fail the query.
+
+    One shuffle by order serves lines and headers alike, so the export is
+    read once. An order's lines meet in one task, which spills them if they
+    are many.
+    """
+    order = Window.partitionBy("order_id")
+    bounded = lines.filter(F.col("order_id").isNotNull()).select("*", *[c.over(order).alias(name) for name, c in _bounds().items()])
+    own = [c for c in lines.columns if c not in ("customer_id", "order_date")]
+    return bounded.filter(_agreed()).select(*own, F.col("_c_lo").alias("customer_id"), F.col("_d_lo").alias("order_date"))
+
+
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """Orders whose lines disagree on customer or date, with the distinct counts.
 
@@ -149,9 +171,7 @@ def order_headers(lines: DataFrame, source: str = IMPORT_SOURCE, status: str = I
 
     The check is a filter, so it runs whichever columns a caller keeps.
     """
-    guard = F.raise_error(F.concat(F.lit("order lines disagree on customer or date, order "), F.col("order_id").cast("string")))
-    agreed = F.when(_disagrees(), guard.cast("boolean")).otherwise(F.lit(True))
-    return header_bounds(lines).filter(agreed).select(
+    return header_bounds(lines).filter(_agreed()).select(
         "order_id",
         F.col("_c_lo").cast("bigint").alias("customer_id"),
         F.col("_d_lo").cast("date").alias("order_date"),

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palletwise.operators.dimensions import calendar
 from palletwise.operators.storage import latest_counts, price_counts, storage_costs
-from palletwise.plans.ingest import IngestResult, flag_export, from_flagged, ingest, number_lines
-from palletwise.plans.views import delivery_performance, distinct_deliveries, sales_margin, storage_cost
+from palletwise.plans.ingest import IngestResult, flag_export, from_flagged, ingest, number_lines, with_headers
+from palletwise.plans.views import delivery_performance, distinct_deliveries, sales_of_lines, storage_cost
 from palletwise.schemas import CALENDAR_END, CALENDAR_START
 from palletwise.session import materialize, prepare
 from palletwise.sources.tables import read_export, read_table
@@ -95,11 +95,11 @@ class Star:
     def sales(self, numbered: bool = False) -> DataFrame:
         """The sales view; `numbered` adds order_line_id."""
         lines = self.numbered_lines if numbered else self.lines
-        return sales_margin(lines, self.headers, self.customers, self.products, self.calendar)
+        return sales_of_lines(with_headers(lines), self.customers, self.products, self.calendar)
 
     def sales_with_customer(self) -> DataFrame:
         """The sales view keeping the ordering customer's id."""
-        return sales_margin(self.lines, self.headers, self.customers, self.products, self.calendar, extra=("customer_id",))
+        return sales_of_lines(with_headers(self.lines), self.customers, self.products, self.calendar, extra=("customer_id",))
 
     @cached_property
     def performance(self) -> DataFrame:

@@ -44,16 +44,21 @@ def sales_margin(
     calendar: DataFrame,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Each order line with its order, customer, product and calendar attributes.
+    """Each order line with its order, customer, product and calendar attributes."""
+    facts = lines.drop("customer_id", "order_date").join(headers.select("order_id", "customer_id", "order_date"), "order_id")
+    return sales_of_lines(facts, customers, products, calendar, extra)
+
+
+def sales_of_lines(lines: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The sales view of `lines` that carry their order's customer and date.
 
     `lines` may lack `order_line_id` (aggregates that never read it skip the
     numbering); the column is then left out of the result. `extra` names
     joined columns to keep beyond the view's own, such as customer_id.
     """
-    keep = [c for c in ("order_line_id", "order_id", "product_id", "qty_cartons", "unit_price", "unit_cost") if c in lines.columns]
-    facts = lines.select(*keep)
+    keep = [c for c in ("order_line_id", "order_id", "customer_id", "order_date", "product_id", "qty_cartons", "unit_price", "unit_cost") if c in lines.columns]
     df = (
-        facts.join(headers.select("order_id", "customer_id", "order_date"), "order_id")
+        lines.select(*keep)
         .join(customers.select("customer_id", "channel", "region", "city"), "customer_id")
         .join(products.select("product_id", "category", "product_name", "brand"), "product_id")
         .join(F.broadcast(calendar.select(F.col("date").alias("order_date"), "year", "quarter", "month", "month_name")), "order_date")

@@ -4,10 +4,14 @@ import contextlib
 import io
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from palletwise import jobs
+from palletwise.operators import aggregates as agg
+from palletwise.plans.ingest import with_headers
 from palletwise.plans.star import Star
+from palletwise.plans.views import sales_of_lines
 from tests.conftest import data_dir
 
 
@@ -45,3 +49,18 @@ def test_filters_reach_the_parquet_scan(spark):
 def test_aggregates_are_partial_before_the_shuffle(spark):
     text = plan(jobs.margin_by_channel(spark, data_dir("sf0.01")))
     assert "partial_sum" in text
+
+
+def test_sales_reports_clean_the_export_once(spark):
+    for name in ("sales_totals", "margin_by_channel", "top_customers_by_margin", "sales_by_month"):
+        text = plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+        assert len(re.findall(r"Location: [^\n]*export_rows", text)) == 1, name
+
+
+def test_sales_fail_when_lines_of_an_order_disagree(spark):
+    star = Star(spark, data_dir("sf0.001"))
+    # Made-up lines: the same order for two customers.
+    line = star.lines.filter("customer_id IS NOT NULL").limit(1)
+    lines = with_headers(line.unionByName(line.withColumn("customer_id", F.col("customer_id") + 1)))
+    with pytest.raises(Exception, match="disagree on customer or date"):
+        agg.sales_totals(sales_of_lines(lines, star.customers, star.products, star.calendar)).collect()

@@ -3,11 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from palletwise import jobs
 from palletwise.functions.screening import sql_verdict
-from palletwise.operators.querylog import answer_rows, enum_domains, run_statements, scores, statement_results, ungrounded, with_true_answers
+from palletwise.operators.querylog import answer_rows, enum_domains, query_views, run_statements, scores, statement_results, ungrounded, with_true_answers
 from palletwise.schemas import EVAL_RUNS, NARRATIONS
 from palletwise.sources.tables import read_table
 from tests.conftest import data_dir
@@ -82,7 +84,48 @@ def test_statements_read_the_views_only_and_run_to_their_end(spark, scratch):
     assert got[sql[0]].error is None and got[sql[0]]["columns"] == ["name", "n"]
     assert answer_rows(spark, f"{scratch}/out").filter(F.col("number") == got[sql[0]].number).count() == 3
     assert "DIVIDE_BY_ZERO" in got[sql[1]].error
-    assert "private" in got[sql[2]].error and "private" in got[sql[3]].error and "outside code" in got[sql[4]].error
+    assert "private" in got[sql[2]].error and "private" in got[sql[3]].error and "reflect" in got[sql[4]].error
+
+
+# Made-up statements that try to leave the views, or to run code.
+LEAVING = [
+    "SELECT reflect/**/('java.lang.Math', 'abs', -1) FROM v",
+    "SELECT identifier('ref' || 'lect')('java.lang.Math', 'abs', -1) FROM v",
+    "SELECT try_reflect('java.lang.Math', 'abs', -1)",
+    "SELECT * FROM identifier('global_temp.' || 'hidden')",
+    "SELECT n FROM v WHERE n IN (SELECT id FROM identifier('global_temp.hidden'))",
+    "SELECT * FROM range(2)",
+    "SELECT n, (SELECT max(id) AS m FROM range(2)) FROM v",
+    "SELECT * FROM (WITH x AS (SELECT * FROM global_temp.v) SELECT * FROM x)",
+]
+STAYING = [
+    "SELECT * FROM (WITH x AS (SELECT n FROM v) SELECT sum(n) FROM x)",
+    "SELECT a.n FROM v a JOIN V b ON a.n = b.n WHERE a.n = (SELECT max(n) FROM v)",
+    "SELECT n FROM v WHERE n IN (SELECT col1 FROM VALUES (1), (2)) UNION ALL SELECT 2",
+]
+
+
+@pytest.mark.parametrize("statement", LEAVING)
+def test_statements_that_leave_the_views_are_refused(spark, statement):
+    spark.range(3).createOrReplaceGlobalTempView("hidden")
+    spark.range(3).createOrReplaceGlobalTempView("v")
+    with pytest.raises((ValueError, AnalysisException)):
+        query_views(spark, {"v": spark.createDataFrame([(1,), (2,)], "n int")}, statement)
+
+
+@pytest.mark.parametrize("statement", STAYING)
+def test_statements_over_the_views_run(spark, statement):
+    assert query_views(spark, {"v": spark.createDataFrame([(1,), (2,)], "n int")}, statement).count() > 0
+
+
+def test_a_question_numbers_the_lines_only_if_it_reads_their_key(spark):
+    root = data_dir("sf0.001")
+    lines = jobs.sales_totals(spark, root).first()[0]
+    by_key = "SELECT max(order_line_id) - min(order_line_id) >= count(*) - 1 AS numbered, count(*) AS n FROM v_sales_margin"
+    assert tuple(jobs.view_query(spark, root, by_key).first()) == (True, lines)
+    assert "order_line_id" in jobs.view_query(spark, root, "SELECT * FROM sales_margin").filter("order_line_id > 0").columns
+    plain = jobs.view_query(spark, root, "SELECT count(*) AS n FROM sales_margin")
+    assert plain.first().n == lines and "keys" not in " ".join(plain.inputFiles())
 
 
 def test_answer_questions_audits_every_run(spark, scratch):

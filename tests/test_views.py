@@ -16,13 +16,13 @@ def test_calendar_attributes(spark):
 
 
 def test_line_money(spark):
-    lines = spark.createDataFrame([(1, 1, 1, 34, Decimal("40.00"), Decimal("30.00")), (2, 1, 1, 10, Decimal("63.76"), Decimal("40.00")), (3, 1, 1, 5, None, Decimal("1.00"))],
+    lines = spark.createDataFrame([(1, 1, 1, 7, Decimal("12.50"), Decimal("9.25")), (2, 1, 1, 10, Decimal("63.76"), Decimal("40.00")), (3, 1, 1, 5, None, Decimal("1.00"))],
                                   "order_line_id long, order_id long, product_id long, qty_cartons int, unit_price decimal(12,2), unit_cost decimal(12,2)")
     headers = spark.createDataFrame([(1, 1, dt.date(2024, 1, 1))], "order_id long, customer_id long, order_date date")
     customers = spark.createDataFrame([(1, "c", "Wholesale", "South", None)], "customer_id long, customer_name string, channel string, region string, city string")
     products = spark.createDataFrame([(1, "Lime", "Citrus", None)], "product_id long, product_name string, category string, brand string")
     got = {r.order_line_id: (r.revenue, r.cost, r.margin) for r in sales_margin(lines, headers, customers, products, calendar(spark)).collect()}
-    assert got[1][2] == Decimal("340.00")
+    assert got[1][2] == Decimal("22.75")
     assert got[2] == (Decimal("637.60"), Decimal("400.00"), Decimal("237.60"))
     assert got[3] == (None, Decimal("5.00"), None)
 
