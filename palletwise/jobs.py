@@ -10,6 +10,7 @@ warehouse) directory and return what they read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -53,7 +54,7 @@ from palletwise.schemas import ORDER_LINES, ORDERS, PRODUCTS, QUERY_AUDIT, RAW_T
 from palletwise.session import materialize, workspace
 from palletwise.sources.sinks import overwrite, write_rejects
 from palletwise.sources.tables import stream_path
-from palletwise.streaming.deliveries import KPI_COLUMNS, ROUTE_MONTH, delivery_kpis_table, start_delivery_kpis
+from palletwise.streaming.deliveries import ROUTE_MONTH, delivery_kpis_table, start_delivery_kpis, stream_orders
 from palletwise.streaming.export import ingested_lines, start_export_ingest
 from palletwise.streaming.sales_mart import sales_mart, start_sales_mart
 from palletwise.streaming.storage import start_storage_costs, storage_costs_table
@@ -686,30 +687,23 @@ def refresh_warehouse(spark: SparkSession, root: str, target: str | None = None)
 # --- Streams ---------------------------------------------------------------------------------
 
 
-def delivery_kpis_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Running delivery KPIs per region, kept by a restartable stream over the delivery records."""
+def delivery_kpis_stream(spark: SparkSession, root: str, work: str | None = None, dims: Sequence[str] = ("region",)) -> DataFrame:
+    """Running delivery KPIs per region, kept by a restartable stream over deliveries and the export's orders.
+
+    Either may arrive first.
+    """
 
     star = Star(spark, root)
     work = work or workspace(spark, "delivery_kpis_stream")
-    star.headers.write.mode("overwrite").parquet(f"{work}/orders")
-    headers = spark.read.parquet(f"{work}/orders")
-    q = start_delivery_kpis(spark, stream_path(root, "deliveries"), headers, star.customers, f"{work}/kpis", f"{work}/checkpoint")
+    orders = stream_orders(spark, stream_path(root, "export_rows"), star.products)
+    q = start_delivery_kpis(spark, stream_path(root, "deliveries"), orders, star.customers, f"{work}/kpis", f"{work}/checkpoint", dims=dims)
     q.awaitTermination()
-    return delivery_kpis_table(spark, f"{work}/kpis")
+    return delivery_kpis_table(spark, f"{work}/kpis", dims)
 
 
 def delivery_kpis_by_route_month_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running delivery KPIs per route and order month; late records update the month they belong to."""
-
-    star = Star(spark, root)
-    work = work or workspace(spark, "delivery_kpis_by_route_month")
-    star.headers.write.mode("overwrite").parquet(f"{work}/orders")
-    headers = spark.read.parquet(f"{work}/orders")
-    q = start_delivery_kpis(
-        spark, stream_path(root, "deliveries"), headers, star.customers, f"{work}/kpis", f"{work}/checkpoint", dims=ROUTE_MONTH
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/kpis").select(*ROUTE_MONTH, *KPI_COLUMNS)
+    return delivery_kpis_stream(spark, root, work, ROUTE_MONTH)
 
 
 def sales_mart_incremental(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -739,7 +733,7 @@ def storage_costs_incremental(spark: SparkSession, root: str, work: str | None =
     work = work or workspace(spark, "storage_costs_incremental")
     q = start_storage_costs(
         spark, stream_path(root, "stock_counts"), star.products, star.table("storage_rates"),
-        f"{work}/state", f"{work}/storage_costs", f"{work}/checkpoint",
+        f"{work}/storage_costs", f"{work}/checkpoint",
     )
     q.awaitTermination()
     return storage_costs_table(spark, f"{work}/storage_costs")

@@ -15,6 +15,7 @@ from palletwise.plans.ingest import clean_lines, flag_export, rejects
 from palletwise.plans.star import Star
 from palletwise.plans.views import line_money
 from palletwise.schemas import EXPORT_ROWS
+from palletwise.sources.versions import read_version, write_version
 from palletwise.streaming.deliveries import keep_state_on_disk
 
 GROUP = ["year", "month", "channel", "category"]
@@ -60,9 +61,8 @@ def start_sales_mart(
         rejects(flagged).write.mode("overwrite").parquet(f"{rejects_out}/batch={batch_id}")
         total = batch_sales(clean_lines(flagged), star)
         if batch_id:
-            total = _total(total.unionByName(spark.read.schema(MART).parquet(f"{mart}/batch={batch_id - 1}")))
-        # One file, so that a version appears as a whole.
-        total.coalesce(1).write.mode("overwrite").parquet(f"{mart}/batch={batch_id}")
+            total = _total(total.unionByName(read_version(spark, mart, MART, batch_id - 1)))
+        write_version(total, mart, batch_id)
         flagged.unpersist()
 
     writer = fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -72,6 +72,4 @@ def start_sales_mart(
 
 def sales_mart(spark: SparkSession, mart: str) -> DataFrame:
     """The mart after the latest batch."""
-    versions = spark.read.schema(f"{MART}, batch int").parquet(mart)
-    latest = versions.agg(F.max("batch")).first()[0]
-    return versions.filter(F.col("batch") == latest).drop("batch")
+    return read_version(spark, mart, MART)

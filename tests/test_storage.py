@@ -3,7 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import DataFrameWriter, functions as F
 
 from palletwise.operators.storage import latest_counts, merge_counts, storage_costs
 from palletwise.schemas import STOCK_COUNTS
@@ -47,7 +48,7 @@ def test_stream_of_batches_with_restart_equals_batch_build(spark, scratch):
     products, rates = read_table(spark, root, "products"), read_table(spark, root, "storage_rates")
     feed = f"{scratch}/feed"
     parts = counts.orderBy(F.rand(5)).withColumn("b", (F.monotonically_increasing_id() % 4)).cache()
-    args = (spark, feed, products, rates, f"{scratch}/state", f"{scratch}/costs", f"{scratch}/checkpoint")
+    args = (spark, feed, products, rates, f"{scratch}/costs", f"{scratch}/checkpoint")
     for b in range(4):
         parts.filter(F.col("b") == b).drop("b").write.mode("append").parquet(feed)
         if b == 1:
@@ -57,3 +58,37 @@ def test_stream_of_batches_with_restart_equals_batch_build(spark, scratch):
     want = sorted(tuple(r) for r in storage_costs(counts, products, rates).select(*cols).collect())
     got = sorted(tuple(r) for r in storage_costs_table(spark, f"{scratch}/costs").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2])
+def test_stream_stopped_between_two_writes_loses_nothing(spark, scratch, monkeypatch, writes):
+    root = data_dir("sf0.001")
+    counts = read_table(spark, root, "stock_counts")
+    products, rates = read_table(spark, root, "products"), read_table(spark, root, "storage_rates")
+    args = (spark, f"{scratch}/feed", products, rates, f"{scratch}/costs", f"{scratch}/checkpoint")
+    first, second = counts.filter("count_id % 2 = 0"), counts.filter("count_id % 2 = 1")
+    first.write.parquet(f"{scratch}/feed")
+    start_storage_costs(*args).awaitTermination()
+    before = sorted(map(tuple, storage_costs_table(spark, f"{scratch}/costs").collect()))
+    second.write.mode("append").parquet(f"{scratch}/feed")
+
+    # The second batch writes twice; `writes` of them happen before the stop.
+    done, write = [], DataFrameWriter.parquet
+
+    def stopping(writer, *a, **k):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        write(writer, *a, **k)
+        done.append(a)
+        if len(done) == writes == 2:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            start_storage_costs(*args).awaitTermination()
+    want = sorted(tuple(r)[1:] for r in storage_costs(counts, products, rates).collect())
+    order = lambda df: sorted(map(tuple, df.collect()))
+    assert order(storage_costs_table(spark, f"{scratch}/costs")) == (want if writes == 2 else before)
+    start_storage_costs(*args).awaitTermination()
+    assert order(storage_costs_table(spark, f"{scratch}/costs")) == want

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from palletwise import jobs
 from palletwise.plans.star import Star
 from palletwise.sources.tables import read_table
-from palletwise.streaming.deliveries import delivery_kpis_table, start_delivery_kpis
+from palletwise.streaming.deliveries import delivery_kpis_table, start_delivery_kpis, stream_orders
 from palletwise.streaming.sales_mart import sales_mart, start_sales_mart
 from palletwise.streaming.export import ingested_lines, ingested_rejects, start_export_ingest
 from tests.conftest import data_dir
@@ -92,3 +92,23 @@ def test_route_kpis_equal_the_batch_profile(spark):
     root = data_dir("odd")
     got = jobs.delivery_kpis_by_route_month_stream(spark, root).drop("breaches", "breach_pct")
     assert sorted(map(str, got.collect())) == sorted(map(str, jobs.route_delay_profile(spark, root).collect()))
+
+
+def test_deliveries_wait_for_their_orders(spark, scratch):
+    root = data_dir("sf0.001")
+    star = Star(spark, root)
+    deliveries, export = f"{scratch}/deliveries", f"{scratch}/export"
+    raw = read_table(spark, root, "export_rows")
+
+    def run():
+        orders = stream_orders(spark, export, star.products)
+        start_delivery_kpis(spark, deliveries, orders, star.customers, f"{scratch}/kpis", f"{scratch}/ckpt").awaitTermination()
+
+    raw.limit(0).write.parquet(export)
+    read_table(spark, root, "deliveries").write.parquet(deliveries)
+    run()
+    assert delivery_kpis_table(spark, f"{scratch}/kpis").count() == 0
+    raw.write.mode("append").parquet(export)
+    run()
+    got = sorted(map(tuple, delivery_kpis_table(spark, f"{scratch}/kpis").collect()))
+    assert got == sorted(map(tuple, jobs.delivery_kpis_by_region(spark, root).collect()))
