@@ -1,8 +1,8 @@
 """Uniformly random shards by a two-pass external shuffle.
 
 The first pass scatters rows into buckets that fit in a task's memory, by a
-seeded hash, and writes them. The second pass permutes each bucket with a
-Fisher-Yates shuffle, writes it and deals the permuted rows out to the shards. Buckets
+seeded hash. The second pass permutes each bucket with a Fisher-Yates shuffle,
+writes it and deals the permuted rows out to the shards. Buckets
 follow each other in one global order, so position modulo the number of shards
 gives shards whose row counts differ by at most one.
 """
@@ -35,23 +35,21 @@ def shuffle_into_shards(
     buckets = max(1, -(-int(total) // bucket_bytes))
     rows = rows.withColumn("n", F.monotonically_increasing_id())
     place = F.xxhash64(F.lit(seed), "n", F.col(f"row.`{text}`"))
-    scattered = stored(rows.withColumn("bucket", F.pmod(place, F.lit(buckets))), "shard_buckets")
+    scattered = rows.withColumn("bucket", F.pmod(place, F.lit(buckets)))
 
-    sizes = scattered.groupBy("bucket").count()
-    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
-    starts = sizes.select("bucket", before.alias("start"))
     in_order = F.array_sort(F.collect_list(F.struct("n", "row")), lambda a, b: F.signum(a["n"] - b["n"]).cast("int"))
     # Written once, so that a lost executor cannot give rows other places.
     permuted = stored(
         scattered.repartition(buckets, "bucket")
         .groupBy("bucket")
         .agg(F.transform(in_order, lambda r: r["row"]).alias("rows"))
-        .join(starts, "bucket")
-        .select("start", F.posexplode(F.shuffle("rows", seed)).alias("i", "row"))
-        .select("row", (F.col("start") + F.col("i")).alias("at")),
+        .select("bucket", F.posexplode(F.shuffle("rows", seed)).alias("i", "row")),
         "permuted_buckets",
     )
-    return permuted.select(
+    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    starts = permuted.groupBy("bucket").count().select("bucket", before.alias("start"))
+    # One row per bucket, each of which is far larger than that.
+    return permuted.join(F.broadcast(starts), "bucket").withColumn("at", F.col("start") + F.col("i")).select(
         "row.*",
         F.pmod("at", F.lit(shards)).cast("int").alias("shard"),
         F.floor(F.col("at") / shards).cast("long").alias("slot"),
