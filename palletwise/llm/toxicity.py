@@ -6,7 +6,9 @@ the examples that hold each word. For frequent words, whose lists are long, it
 also keeps the largest weight in every block of examples. A search adds up the
 lists of the other words, and reads the frequent ones only for examples that
 could still be among the nearest by their block's largest weights, so its
-neighbours are exact. Votes weighted by cosine give the score.
+neighbours are exact. Votes weighted by cosine give a share of toxic
+neighbours, and a logistic curve fitted on the examples turns it into a
+probability. No text votes on itself.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,12 +27,14 @@ WORD = re.compile(r"\w+")
 # At most this many labelled rows are used to fit the index.
 MAX_EXAMPLES = 20_000
 # Chi-square at which a word's squared weight doubles.
-TELLING_CHI2 = 10.0
+TELLING_CHI2 = 3.0
 # Words in more than this share of the examples count as frequent.
 FREQUENT = 1 / 16
 BLOCK = 256
 NEIGHBOURS = 25
 PRIOR_WEIGHT = 1.0
+# At most this many examples set the curve from votes to probabilities.
+CALIBRATION_ROWS = 3_000
 # Texts scored together.
 _TEXTS = 128
 
@@ -51,9 +56,11 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class ToxicityIndex:
     """Examples as unit TF-IDF vectors, listed by word.
 
-    `words` are sorted hashes with their `weights`; any other word weighs `other`.
-    The examples with word i are `rows[starts[i]:starts[i + 1]]`, with their
-    vectors' `values`.
+    `words` are the sorted hashes of the examples' words, with their `weights`;
+    any other word weighs `other`. The examples with word i are
+    `rows[starts[i]:starts[i + 1]]`, with their vectors' `values`. Texts that
+    are equal share an example: `toxic` of its `labels` are toxic. `own` gives
+    the example and label of a document by its id.
     """
 
     words: np.ndarray
@@ -62,23 +69,33 @@ class ToxicityIndex:
     starts: np.ndarray
     rows: np.ndarray
     values: np.ndarray
+    toxic: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
+    own: dict[int, tuple[int, int]] = field(repr=False)
     prior: float
-    column: np.ndarray = field(init=False, repr=False)
-    frequent: np.ndarray = field(init=False, repr=False)
-    bounds: np.ndarray = field(init=False, repr=False)
-
-    def __post_init__(self):
-        sizes = np.diff(self.starts)
-        often = np.flatnonzero(sizes > max(FREQUENT * len(self.ids), 1))
-        self.column = np.full(len(self.words), -1, np.int32)
-        self.column[often] = np.arange(len(often))
-        self.frequent = np.zeros((len(self.ids), len(often)), np.float32)
+    curve: tuple[float, float] | None = None
+
+    @cached_property
+    def column(self) -> np.ndarray:
+        """Place of each word among the frequent ones, or -1."""
+        often = np.diff(self.starts) > max(FREQUENT * len(self.ids), 1)
+        return np.where(often, np.cumsum(often) - 1, -1)
+
+    @cached_property
+    def frequent(self) -> np.ndarray:
+        """The examples' values for frequent words, one column per word."""
+        often, sizes = np.flatnonzero(self.column >= 0), np.diff(self.starts)
+        full = np.zeros((len(self.ids), len(often)), np.float32)
         at = _ranges(self.starts[often], sizes[often])
-        self.frequent[self.rows[at], np.repeat(np.arange(len(often)), sizes[often])] = self.values[at]
+        full[self.rows[at], np.repeat(np.arange(len(often)), sizes[often])] = self.values[at]
+        return full
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """The largest value of each frequent word in every block of examples."""
         edges = np.arange(0, len(self.ids), BLOCK)
-        self.bounds = np.maximum.reduceat(self.frequent, edges, axis=0) if len(edges) else self.frequent
+        return np.maximum.reduceat(self.frequent, edges, axis=0) if len(edges) else self.frequent
 
     @property
     def vectors(self) -> np.ndarray:
@@ -88,7 +105,7 @@ class ToxicityIndex:
         return full
 
     def nearest(self, query: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the `k` examples nearest to a vector with one value per word, ties to the smaller id."""
+        """Rows and cosines of the `k` examples nearest to a vector with one value per word, ties to the lower row."""
         words = np.flatnonzero(query)
         return next(self.search([(words, query[words])], k))
 
@@ -114,11 +131,14 @@ class ToxicityIndex:
         for found in scores:
             least = np.partition(found, len(found) - k)[len(found) - k] if len(found) > k else 0
             rows = np.flatnonzero((found >= least) & (found > 0))
-            rows = rows[np.lexsort((self.ids[rows], -found[rows]))][:k]
+            rows = rows[np.argsort(-found[rows], kind="stable")][:k]
             yield rows, found[rows].astype(float)
 
-    def score_all(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
-        """For each text its score from 0 to 1 and the ids of up to five nearest examples; the prior where none is near."""
+    def score_all(self, texts: list[str | None], ids: list[int | None] | None = None) -> Iterator[tuple[float, list[int]]]:
+        """For each text its score from 0 to 1 and the ids of up to five nearest examples; the prior where none is near.
+
+        `ids` name the texts' documents, whose own labels are left out.
+        """
         for begin in range(0, len(texts), _TEXTS):
             hashes, counts, sizes = count_words(texts[begin : begin + _TEXTS])
             distinct, number = np.unique(hashes, return_inverse=True)
@@ -132,49 +152,87 @@ class ToxicityIndex:
                 end += size
                 norm = np.linalg.norm(weights[mine]) or 1.0
                 queries.append((place[mine][known[mine]], weights[mine][known[mine]] / norm))
-            for rows, cosines in self.search(queries):
-                votes = cosines @ self.labels[rows] + PRIOR_WEIGHT * self.prior
-                yield float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[rows[:5]].tolist()
+            names = ids[begin : begin + _TEXTS] if ids else [None] * len(queries)
+            # One neighbour more than needed, in case the text itself is one.
+            for name, (rows, cosines) in zip(names, self.search(queries, NEIGHBOURS + 1)):
+                toxic, labels = self.toxic[rows].astype(float), self.labels[rows].astype(float)
+                if name in self.own:
+                    row, label = self.own[name]
+                    toxic[rows == row] -= label
+                    labels[rows == row] -= 1
+                    others = labels > 0
+                    rows, cosines, toxic, labels = rows[others], cosines[others], toxic[others], labels[others]
+                rows, cosines = rows[:NEIGHBOURS], cosines[:NEIGHBOURS]
+                votes = cosines @ (toxic / labels)[:NEIGHBOURS] + PRIOR_WEIGHT * self.prior
+                yield self.probability(float(votes / (cosines.sum() + PRIOR_WEIGHT))), self.ids[rows[:5]].tolist()
+
+    def probability(self, share: float) -> float:
+        """The chance that a text is toxic, given the share of toxic votes."""
+        if self.curve is None:
+            return share
+        slope, offset = self.curve
+        return float(1 / (1 + np.exp(-slope * _logit(share) - offset)))
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Score and nearest examples of one text."""
         return next(self.score_all([text]))
 
 
-def _document_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the words in two or more documents, and the number of documents with each."""
+def _logit(share):
+    share = np.clip(share, 1e-4, 1 - 1e-4)
+    return np.log(share / (1 - share))
+
+
+def fit_curve(shares: np.ndarray, toxic: np.ndarray, pull: float = 10.0) -> tuple[float, float] | None:
+    """Slope and offset of the logistic curve that best turns vote shares into chances; None without both labels.
+
+    A pull towards the shares themselves keeps few examples of a label from bending the curve much.
+    """
+    if not 0 < toxic.sum() < len(toxic):
+        return None
+    x = np.column_stack((_logit(shares), np.ones(len(shares))))
+    start = np.array([1.0, 0.0])
+    w = start.copy()
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + pull * np.eye(2), x.T @ (toxic - p) - pull * (w - start))
+        w += np.clip(step, -1, 1)
+    return max(float(w[0]), 1e-3), float(w[1])
+
+
+def _document_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """The number of documents that hold each of the sorted hashes `words`."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, waiting, size = pd.Series(dtype="int64"), [], 0
+        known = shared.value
+        total = np.zeros(len(known) + 1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), _TEXTS):
-                waiting.append(count_words(batch["text"].iloc[at : at + _TEXTS].tolist())[0])
-                size += len(waiting[-1])
-                if size > 1 << 21:
-                    words, n = np.unique(np.concatenate(waiting), return_counts=True)
-                    total, waiting, size = total.add(pd.Series(n, words.view(np.int64)), fill_value=0), [], 0
-        words, n = np.unique(np.concatenate([np.array([], np.uint64), *waiting]), return_counts=True)
-        total = total.add(pd.Series(n, words.view(np.int64)), fill_value=0)
-        for at in range(0, len(total), 100_000):
-            part = total.iloc[at : at + 100_000]
-            yield pd.DataFrame({"word": part.index.to_numpy("int64"), "n": part.to_numpy("int64")})
-
-    counts = docs.select("text").mapInPandas(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found = counts.where("n > 1").toArrow()
-    words = found["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    return words[order], found["n"].to_numpy()[order]
-
-
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityIndex:
+                found, n = np.unique(count_words(batch["text"].iloc[at : at + _TEXTS].tolist())[0], return_counts=True)
+                place = np.searchsorted(known, found)
+                same = np.append(known, np.uint64(0))[place] == found
+                total[place[same]] += n[same]
+        held = np.flatnonzero(total[: len(known)])
+        for at in range(0, len(held), 100_000):
+            yield pd.DataFrame({"place": held[at : at + 100_000], "n": total[held[at : at + 100_000]]})
+
+    found = docs.select("text").mapInPandas(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(len(words), np.int64)
+    holders[found["place"].to_numpy()] = found["n"].to_numpy()
+    return holders
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, telling: float = TELLING_CHI2) -> ToxicityIndex:
     """Build the index from the texts of `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks.
 
     At most `max_examples` labels are used, chosen by a hash of their ids; an id
-    with several labels is toxic if one says so. Equal texts count once, with
-    their commonest label. A word's weight follows from the number of documents
-    in `docs` that hold it and from the chi-square of its presence against the
-    label. The driver holds the words of two or more documents, whose number
-    grows more slowly than the texts. Without examples the index scores every
+    with several labels is toxic if one says so. Equal texts, ignoring case,
+    are one example. A word's weight follows from the number of documents in
+    `docs` that hold it and from the chi-square of its presence against the
+    label. Words that no example holds count in a text's length, each as if no
+    other document had it. So the driver holds the words of the examples only,
+    however many documents there are. Without examples the index scores every
     text 0.
     """
     chosen = (
@@ -188,34 +246,37 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [count_words([t])[:2] for t in batch["text"]]
-            yield batch[["doc_id", "toxic"]].assign(words=[w.tobytes() for w, _ in found], counts=[n.tobytes() for _, n in found])
+            yield batch[["tie", "members"]].assign(words=[w.tobytes() for w, _ in found], counts=[n.tobytes() for _, n in found])
 
     some = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy(F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"), (F.avg(F.col("toxic").cast("double")) >= 0.5).cast("int").alias("toxic"))
-        .mapInPandas(run, "doc_id long, toxic int, words binary, counts binary")
+        .agg(F.collect_list(F.struct("doc_id", F.col("toxic").cast("int").alias("toxic"))).alias("members"))
+        .withColumn("tie", F.xxhash64("text"))
+        .mapInPandas(run, "tie long, members array<struct<doc_id:long,toxic:int>>, words binary, counts binary")
         .toArrow()
     )
-    ids, toxic = some["doc_id"].to_numpy(), some["toxic"].to_numpy().astype(float)
+    ties, members = some["tie"].to_numpy(), some["members"].to_pylist()
     hashes = np.frombuffer(b"".join(some["words"].to_pylist()), np.uint64)
     counts = np.frombuffer(b"".join(some["counts"].to_pylist()), np.int32)
     sizes = np.array([len(w.as_py()) // 8 for w in some["words"]], np.int64)
     del some
-    total, positive, n_docs = len(ids), toxic.sum(), docs.count()
-
-    shared, n_shared = _document_counts(docs)
-    words = np.union1d(shared, hashes)
-    holders = np.ones(len(words))
-    holders[np.searchsorted(words, shared)] = n_shared
-    term = np.searchsorted(words, hashes)
+    total, n_docs = len(ties), docs.count()
+    n_labels = np.array([len(m) for m in members], np.int64)
+    n_toxic = np.array([sum(x["toxic"] for x in m) for m in members], np.int64)
+    toxic = n_toxic / np.maximum(n_labels, 1)
+    positive = toxic.sum()
+
+    words, term = np.unique(hashes, return_inverse=True)
+    del hashes
+    holders = _document_counts(docs, words)
     row = np.repeat(np.arange(total), sizes)
     n, hits = np.bincount(term, minlength=len(words)), np.bincount(term, toxic[row], len(words))
     gap = hits - n * positive / max(total, 1)
     spread = n * np.maximum(total - n, 1) * max(positive * (total - positive), 1)
     chi2 = np.divide(gap * gap * float(total) ** 3, spread, out=np.zeros(len(words)), where=n > 0)
-    weights = (np.log((1 + n_docs) / (1 + holders)) + 1) * np.sqrt(1 + chi2 / TELLING_CHI2)
+    weights = (np.log((1 + n_docs) / (1 + holders)) + 1) * np.sqrt(1 + chi2 / telling)
     values = (1 + np.log(counts)) * weights[term]
     values /= np.sqrt(np.bincount(row, values * values, total))[row]
 
@@ -224,29 +285,37 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     often = np.flatnonzero(n[term] > FREQUENT * total)
     often = often[np.argsort(values[often], kind="stable")]
     lead[row[often]] = term[often]
-    ranked = np.lexsort((ids, lead))
+    ranked = np.lexsort((ties, lead))
     place = np.empty(total, np.int32)
     place[ranked] = np.arange(total)
     order = np.argsort(term, kind="stable")
-    return ToxicityIndex(
+    index = ToxicityIndex(
         words, weights.astype(np.float32), float(np.log((1 + n_docs) / 2) + 1), np.append(0, np.cumsum(n)),
-        place[row[order]], values[order].astype(np.float32), toxic[ranked], ids[ranked], float(positive / max(total, 1)),
+        place[row[order]], values[order].astype(np.float32), n_toxic[ranked], n_labels[ranked],
+        np.array([min(x["doc_id"] for x in members[i]) for i in ranked], np.int64),
+        {x["doc_id"]: (int(place[i]), x["toxic"]) for i, m in enumerate(members) for x in m},
+        float(n_toxic.sum() / max(n_labels.sum(), 1)),
     )
+    some = docs.select("doc_id", "text").join(F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)), "doc_id").select("doc_id", "text", F.col("toxic").alias("label"))
+    judged = score_texts(some, index).select("score", "label").toPandas()
+    index.curve = fit_curve(judged["score"].to_numpy(float), judged["label"].to_numpy(float))
+    return index
 
 
-def score_texts(docs: DataFrame, index: ToxicityIndex, text: str = "text") -> DataFrame:
-    """`docs` with `score` (0 to 1, higher: likelier toxic) and `evidence` (ids of the nearest examples).
+def score_texts(docs: DataFrame, index: ToxicityIndex, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """`docs` with `score` (0 to 1, the chance that a text is toxic) and `evidence` (ids of the nearest examples).
 
-    NULL and empty texts, and texts that share no word with an example, get the
-    share of toxic examples. Columns with those names are replaced.
+    `key` only keeps a labelled document from voting on itself. NULL and empty
+    texts, and texts that share no word with an example, get the score of the
+    share of toxic examples. Columns with the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<long>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame(list(shared.value.score_all(texts.tolist())), columns=["score", "evidence"])
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, ids in batches:
+            yield pd.DataFrame(list(shared.value.score_all(texts.tolist(), ids.tolist())), columns=["score", "evidence"])
 
     kept = [c for c in docs.columns if c.lower() not in ("score", "evidence")]
-    scored = docs.select(*[docs[f"`{c}`"] for c in kept], run(F.col(text)).alias("_scored"))
+    scored = docs.select(*[docs[f"`{c}`"] for c in kept], run(F.col(text), F.col(key).cast("long")).alias("_scored"))
     return scored.select(*[scored[f"`{c}`"] for c in kept], "_scored.*")
