@@ -21,7 +21,10 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 WORD = re.compile(r"\w+")
 # At most this many labelled rows are used to fit the index.
@@ -33,8 +36,12 @@ FREQUENT = 1 / 16
 BLOCK = 256
 NEIGHBOURS = 25
 PRIOR_WEIGHT = 1.0
+# A neighbour's vote weighs its cosine raised to this power.
+SHARPNESS = 2
 # At most this many examples set the curve from votes to probabilities.
 CALIBRATION_ROWS = 3_000
+LEAST_OF_A_LABEL = 10
+LEAST_SHARE = 1e-4
 # Texts scored together.
 _TEXTS = 128
 
@@ -75,6 +82,7 @@ class ToxicityIndex:
     own: dict[int, tuple[int, int]] = field(repr=False)
     prior: float
     curve: tuple[float, float] | None = None
+    _sent: Broadcast | None = field(default=None, repr=False)
 
     @cached_property
     def column(self) -> np.ndarray:
@@ -135,7 +143,7 @@ class ToxicityIndex:
             yield rows, found[rows].astype(float)
 
     def score_all(self, texts: list[str | None], ids: list[int | None] | None = None) -> Iterator[tuple[float, list[int]]]:
-        """For each text its score from 0 to 1 and the ids of up to five nearest examples; the prior where none is near.
+        """For each text the share of toxic votes and the ids of up to five nearest examples; the prior where none is near.
 
         `ids` name the texts' documents, whose own labels are left out.
         """
@@ -162,44 +170,53 @@ class ToxicityIndex:
                     labels[rows == row] -= 1
                     others = labels > 0
                     rows, cosines, toxic, labels = rows[others], cosines[others], toxic[others], labels[others]
-                rows, cosines = rows[:NEIGHBOURS], cosines[:NEIGHBOURS]
-                votes = cosines @ (toxic / labels)[:NEIGHBOURS] + PRIOR_WEIGHT * self.prior
-                yield self.probability(float(votes / (cosines.sum() + PRIOR_WEIGHT))), self.ids[rows[:5]].tolist()
-
-    def probability(self, share: float) -> float:
-        """The chance that a text is toxic, given the share of toxic votes."""
-        if self.curve is None:
-            return share
-        slope, offset = self.curve
-        return float(1 / (1 + np.exp(-slope * _logit(share) - offset)))
+                strengths = cosines[:NEIGHBOURS] ** SHARPNESS
+                votes = strengths @ (toxic / labels)[:NEIGHBOURS] + PRIOR_WEIGHT * self.prior
+                yield float(votes / (strengths.sum() + PRIOR_WEIGHT)), self.ids[rows[:5]].tolist()
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Score and nearest examples of one text."""
+        """Share of toxic votes and nearest examples of one text."""
         return next(self.score_all([text]))
 
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """This index on the executors, sent once however often it is used."""
+        if self._sent is None:
+            self._sent = spark.sparkContext.broadcast(self)
+        return self._sent
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "_sent": None}
+
 
 def _logit(share):
-    share = np.clip(share, 1e-4, 1 - 1e-4)
+    share = np.clip(share, LEAST_SHARE, 1 - LEAST_SHARE)
     return np.log(share / (1 - share))
 
 
-def fit_curve(shares: np.ndarray, toxic: np.ndarray, pull: float = 10.0) -> tuple[float, float] | None:
-    """Slope and offset of the logistic curve that best turns vote shares into chances; None without both labels.
+def fit_curve(shares: np.ndarray, toxic: np.ndarray) -> tuple[float, float] | None:
+    """Slope and offset of the logistic curve that best turns vote shares into chances; None with few examples of a label.
 
-    A pull towards the shares themselves keeps few examples of a label from bending the curve much.
+    A weak pull towards the shares themselves keeps the curve finite and rising.
     """
-    if not 0 < toxic.sum() < len(toxic):
+    if min(toxic.sum(), len(toxic) - toxic.sum()) < LEAST_OF_A_LABEL:
         return None
     x = np.column_stack((_logit(shares), np.ones(len(shares))))
     start = np.array([1.0, 0.0])
     w = start.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ w))
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + pull * np.eye(2), x.T @ (toxic - p) - pull * (w - start))
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(2), x.T @ (toxic - p) - (w - start))
         w += np.clip(step, -1, 1)
     return max(float(w[0]), 1e-3), float(w[1])
 
 
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers held by all values of a binary column, without copying them one by one, and how many each value holds."""
+    whole = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.binary())
+    sizes = pc.binary_length(whole).to_numpy(zero_copy_only=False) // np.dtype(kind).itemsize
+    return np.frombuffer(whole.buffers()[2] or b"", kind, int(sizes.sum())), sizes
+
+
 def _document_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """The number of documents that hold each of the sorted hashes `words`."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
@@ -258,9 +275,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, te
         .toArrow()
     )
     ties, members = some["tie"].to_numpy(), some["members"].to_pylist()
-    hashes = np.frombuffer(b"".join(some["words"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(some["counts"].to_pylist()), np.int32)
-    sizes = np.array([len(w.as_py()) // 8 for w in some["words"]], np.int64)
+    hashes, sizes = _joined(some["words"], np.uint64)
+    counts, _ = _joined(some["counts"], np.int32)
     del some
     total, n_docs = len(ties), docs.count()
     n_labels = np.array([len(m) for m in members], np.int64)
@@ -268,17 +284,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, te
     toxic = n_toxic / np.maximum(n_labels, 1)
     positive = toxic.sum()
 
-    words, term = np.unique(hashes, return_inverse=True)
+    words = np.unique(hashes)
+    term = np.searchsorted(words, hashes).astype(np.int32)
     del hashes
     holders = _document_counts(docs, words)
-    row = np.repeat(np.arange(total), sizes)
+    row = np.repeat(np.arange(total, dtype=np.int32), sizes)
     n, hits = np.bincount(term, minlength=len(words)), np.bincount(term, toxic[row], len(words))
     gap = hits - n * positive / max(total, 1)
     spread = n * np.maximum(total - n, 1) * max(positive * (total - positive), 1)
     chi2 = np.divide(gap * gap * float(total) ** 3, spread, out=np.zeros(len(words)), where=n > 0)
     weights = (np.log((1 + n_docs) / (1 + holders)) + 1) * np.sqrt(1 + chi2 / telling)
-    values = (1 + np.log(counts)) * weights[term]
-    values /= np.sqrt(np.bincount(row, values * values, total))[row]
+    weights = weights.astype(np.float32)
+    values = (1 + np.log(counts, dtype=np.float32)) * weights[term]
+    values /= np.sqrt(np.bincount(row, values * values, total)).astype(np.float32)[row]
 
     # Examples with the same leading frequent word, mostly of one language, share blocks, which keeps the blocks' largest weights low.
     lead = np.full(total, -1)
@@ -290,8 +308,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, te
     place[ranked] = np.arange(total)
     order = np.argsort(term, kind="stable")
     index = ToxicityIndex(
-        words, weights.astype(np.float32), float(np.log((1 + n_docs) / 2) + 1), np.append(0, np.cumsum(n)),
-        place[row[order]], values[order].astype(np.float32), n_toxic[ranked], n_labels[ranked],
+        words, weights, float(np.log((1 + n_docs) / 2) + 1), np.append(0, np.cumsum(n)),
+        place[row[order]], values[order], n_toxic[ranked], n_labels[ranked],
         np.array([min(x["doc_id"] for x in members[i]) for i in ranked], np.int64),
         {x["doc_id"]: (int(place[i]), x["toxic"]) for i, m in enumerate(members) for x in m},
         float(n_toxic.sum() / max(n_labels.sum(), 1)),
@@ -309,7 +327,7 @@ def score_texts(docs: DataFrame, index: ToxicityIndex, text: str = "text", key:
     texts, and texts that share no word with an example, get the score of the
     share of toxic examples. Columns with the two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = index.shared(docs.sparkSession)
 
     @F.pandas_udf("score double, evidence array<long>")
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -318,4 +336,9 @@ def score_texts(docs: DataFrame, index: ToxicityIndex, text: str = "text", key:
 
     kept = [c for c in docs.columns if c.lower() not in ("score", "evidence")]
     scored = docs.select(*[docs[f"`{c}`"] for c in kept], run(F.col(text), F.col(key).cast("long")).alias("_scored"))
-    return scored.select(*[scored[f"`{c}`"] for c in kept], "_scored.*")
+    share = F.least(F.greatest("_scored.score", F.lit(LEAST_SHARE)), F.lit(1 - LEAST_SHARE))
+    score = F.col("_scored.score")
+    if index.curve:
+        slope, offset = index.curve
+        score = 1 / (1 + F.exp(-slope * F.log(share / (1 - share)) - offset))
+    return scored.select(*[scored[f"`{c}`"] for c in kept], score.alias("score"), "_scored.evidence")
