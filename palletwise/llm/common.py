@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from palletwise.session import workspace
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = " \t\n\u000b\f\r"
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -35,6 +36,12 @@ def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def few_texts_at_once(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most `rows` texts at a time to a Python worker from now on; Spark's default of 10,000 may take it hundreds of megabytes."""
+    if int(spark.conf.get(BATCH_ROWS)) > rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -26,6 +26,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from palletwise.llm.common import few_texts_at_once
+
 WORD = re.compile(r"\w+")
 # At most this many labelled rows are used to fit the index.
 MAX_EXAMPLES = 20_000
@@ -43,7 +45,7 @@ CALIBRATION_ROWS = 3_000
 LEAST_OF_A_LABEL = 10
 LEAST_SHARE = 1e-4
 # Texts scored together.
-_TEXTS = 128
+_TEXTS = 64
 
 
 def count_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,15 +90,16 @@ class ToxicityIndex:
     def column(self) -> np.ndarray:
         """Place of each word among the frequent ones, or -1."""
         often = np.diff(self.starts) > max(FREQUENT * len(self.ids), 1)
-        return np.where(often, np.cumsum(often) - 1, -1)
+        return np.where(often, np.cumsum(often, dtype=np.int32) - 1, -1)
 
     @cached_property
     def frequent(self) -> np.ndarray:
         """The examples' values for frequent words, one column per word."""
-        often, sizes = np.flatnonzero(self.column >= 0), np.diff(self.starts)
+        often = np.flatnonzero(self.column >= 0)
         full = np.zeros((len(self.ids), len(often)), np.float32)
-        at = _ranges(self.starts[often], sizes[often])
-        full[self.rows[at], np.repeat(np.arange(len(often)), sizes[often])] = self.values[at]
+        for column, word in enumerate(often):
+            held = slice(self.starts[word], self.starts[word + 1])
+            full[self.rows[held], column] = self.values[held]
         return full
 
     @cached_property
@@ -219,6 +222,7 @@ def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray
 
 def _document_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """The number of documents that hold each of the sorted hashes `words`."""
+    few_texts_at_once(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -327,6 +331,7 @@ def score_texts(docs: DataFrame, index: ToxicityIndex, text: str = "text", key:
     texts, and texts that share no word with an example, get the score of the
     share of toxic examples. Columns with the two names are replaced.
     """
+    few_texts_at_once(docs.sparkSession)
     shared = index.shared(docs.sparkSession)
 
     @F.pandas_udf("score double, evidence array<long>")
