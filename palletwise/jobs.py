@@ -19,6 +19,7 @@ from palletwise.functions.cleaning import canonical_key, clean_money, clean_quan
 from palletwise.functions.screening import sql_verdict
 from palletwise.operators import aggregates as agg
 from palletwise.operators import quality
+from palletwise.operators.cluster_search import nearest_by_clusters
 from palletwise.operators.dimensions import apply_rates, orders_with_region as region_orders, product_days
 from palletwise.operators.keys import max_key
 from palletwise.operators.querylog import (
@@ -37,7 +38,7 @@ from palletwise.operators.querylog import (
     with_true_answers,
 )
 from palletwise.operators.storage import merge_counts
-from palletwise.operators.vectors import HashingEncoder, approx_nearest, embed, keyed_update, nearest, product_sentence
+from palletwise.operators.vectors import HashingEncoder, approx_nearest, embed, embed_new, keyed_update, nearest, product_sentence
 from palletwise.plans.ingest import (
     LINE_COLUMNS,
     header_conflicts as _header_conflicts,
@@ -52,6 +53,7 @@ from palletwise.plans.star import Star
 from palletwise.plans.views import line_money, query_audit_view as audit_view
 from palletwise.schemas import ORDER_LINES, ORDERS, PRODUCTS, QUERY_AUDIT, RAW_TABLES, STORAGE_COSTS
 from palletwise.session import materialize, workspace
+from palletwise.sources.claims import claim_range
 from palletwise.sources.sinks import overwrite, write_rejects
 from palletwise.sources.tables import stream_path
 from palletwise.streaming.deliveries import ROUTE_MONTH, delivery_kpis_table, start_delivery_kpis, stream_orders
@@ -536,8 +538,10 @@ def _append(spark: SparkSession, runs: DataFrame, audit: DataFrame, log_path: st
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
+    count = runs.count()
+    last = claim_range(spark, f"{log_path}/_ids", count, above=last)
     append_audit(audit_records(runs, last), log_path)
-    return spark.read.schema(QUERY_AUDIT).parquet(log_path).filter(F.col("id") > last)
+    return spark.read.schema(QUERY_AUDIT).parquet(log_path).filter(F.col("id").between(last + 1, last + count))
 
 
 def audit_append(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
@@ -554,7 +558,7 @@ def search_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k catalogue products nearest to each search request, exact."""
 
     star = Star(spark, root)
-    ranked = nearest(star.products, star.table("search_requests"), k)
+    ranked = nearest_by_clusters(star.products, star.table("search_requests"), k)
     return ranked.join(star.products.select("product_id", "product_name"), "product_id").select(
         "request_id", "rank", "product_id", "product_name", "distance"
     )
@@ -581,13 +585,17 @@ def approx_nearest_products(spark: SparkSession, root: str, k: int = 5) -> DataF
     return approx_nearest(star.products, star.table("search_requests"), k)
 
 
-def embed_products(spark: SparkSession, root: str, out: str | None = None, encoder_factory=None) -> DataFrame:
-    """Embed each product's sentence and write the updated catalogue to a new folder."""
+def embed_products(spark: SparkSession, root: str, out: str | None = None, encoder_factory=None, store: str | None = None) -> DataFrame:
+    """Embed each product's sentence and write the updated catalogue to a new folder.
+
+    Vectors are kept in the folder `store` by the content of their text. A later
+    run with the same folder and encoder encodes only new and changed sentences.
+    """
 
     star = Star(spark, root)
     factory = encoder_factory or (lambda: HashingEncoder(384))
     texts = star.products.select("product_id", product_sentence().alias("product_text"))
-    vectors = embed(texts, "product_text", factory)
+    vectors = embed_new(texts, "product_text", factory, store or workspace(spark, "product_vectors"))
     updated = keyed_update(star.products, vectors.select("product_id", "embedding"), "product_id", "embedding")
     out = out or workspace(spark, "products")
     updated.write.mode("overwrite").parquet(out)

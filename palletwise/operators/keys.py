@@ -10,15 +10,31 @@ they are counted, so counts and positions come from the same partitions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from palletwise.session import materialize
 
+# Files take less room than the rows in them, so this is half of what a scan task reads by default.
+PARTITION_BYTES = 64 << 20
 _LOW_BITS = (1 << 33) - 1
 
 
+def partitions_for(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Partitions that keep near `partition_bytes` of the files that `df` reads, but no fewer than the session's shuffle partitions."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    needed = 0
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRDD":
+            # Checkpointed rows have no known size, but partitions of a sensible one.
+            needed += leaf.rdd().getNumPartitions()
+        else:
+            needed += math.ceil(int(str(leaf.stats().sizeInBytes())) / partition_bytes)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), needed)
+
+
 def assign_keys(
     df: DataFrame,
     key: str,
@@ -31,10 +47,10 @@ def assign_keys(
     `order_by` entries are column names (ascending, NULLs first) or Column sort
     orders. Rows equal in every ordering column are interchangeable, so the
     result does not depend on how the input is split. `start` is the highest
-    key already in use, as an int or a one-value Column.
+    key already in use, as an int or a one-value Column. The number of
+    `partitions` follows from the input's size unless it is given.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     orders = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     # A user-sized range repartition keeps its partition count under AQE, so a
     # partition index is a stable range index.

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from palletwise.operators.aggregates import top_k_per_group
@@ -33,7 +34,7 @@ def product_sentence(name: str = "product_name", category: str = "category", bra
 
 
 def cosine_distance(a: F.Column | str, b: F.Column | str) -> F.Column:
-    """1 - a.b / (|a| |b|) in double, as a JVM expression (0 same direction, 2 opposite)."""
+    """1 - a.b / (|a| |b|) in double, as a JVM expression (0 same direction, 2 opposite); NULL for a vector of zeros."""
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
     zero = F.lit(0.0).cast("double")
@@ -44,7 +45,7 @@ def cosine_distance(a: F.Column | str, b: F.Column | str) -> F.Column:
     dot = total(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")))
     na = F.sqrt(total(F.transform(a, lambda x: x.cast("double") * x.cast("double"))))
     nb = F.sqrt(total(F.transform(b, lambda x: x.cast("double") * x.cast("double"))))
-    return F.lit(1.0) - dot / (na * nb)
+    return F.lit(1.0) - F.try_divide(dot, na * nb)
 
 
 def unit_rows(m: np.ndarray) -> np.ndarray:
@@ -285,6 +286,34 @@ def embed(
     return df.withColumn(out_col, encode(F.col(text_col)))
 
 
+def embed_new(
+    df: DataFrame,
+    text_col: str,
+    encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]],
+    store: str,
+    out_col: str = "embedding",
+) -> DataFrame:
+    """As `embed`, but encode only texts that the folder `store` has no vector for, and add theirs to it.
+
+    `store` keeps one vector per content hash, so equal texts are encoded once
+    and a text that comes back later needs no encoder. It serves one encoder;
+    give another encoder a folder of its own. NULL counts as an empty text.
+    """
+    spark = df.sparkSession
+    hashed = df.withColumn("_hash", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    schema = "_hash string, vector array<float>"
+    texts = hashed.select("_hash", text_col).dropDuplicates(["_hash"])
+    try:
+        texts = texts.join(spark.read.schema(schema).parquet(store), "_hash", "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    embed(texts, text_col, encoder_factory, "vector").select("_hash", "vector").write.mode("append").parquet(store)
+    # Two runs at the same time may both have added a text.
+    vectors = spark.read.schema(schema).parquet(store).dropDuplicates(["_hash"]).withColumnRenamed("vector", out_col)
+    return hashed.drop(out_col).join(vectors, "_hash", "left").drop("_hash")
+
+
 def keyed_update(df: DataFrame, updates: DataFrame, key: str, col: str) -> DataFrame:
     """Set `col` from `updates` where the key matches; other rows keep their value."""
     new = updates.select(key, F.col(col).alias("_new"), F.lit(True).alias("_hit"))

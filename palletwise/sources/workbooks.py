@@ -4,7 +4,9 @@ A workbook cannot be split, so parallelism is one task per file: Spark lists
 and reads the files (`binaryFile`), and each task parses its workbooks with
 `zipfile` and `xml.etree` inside `mapInPandas`. The named sheet's banner rows
 are skipped, the next row is the header, and every later row becomes one
-output row of text cells with its file name and spreadsheet row number.
+output row of text cells with its file name and spreadsheet row number. A sheet
+is unpacked and parsed as it is read, so a task holds the packed file, the
+shared texts and a few thousand rows, however long the sheet is.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from palletwise.session import ship_package
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_ROWS_AT_ONCE = 5_000
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -38,6 +41,19 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def _elements(file, tag: str) -> Iterator[ET.Element]:
+    """The elements called `tag` in an XML file, each forgotten once the next is asked for."""
+    parents: list[ET.Element] = []
+    for event, node in ET.iterparse(file, events=("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == f"{{{_NS['m']}}}{tag}":
+            yield node
+            parents[-1].remove(node)
+
+
 def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> str | None:
     book = ET.fromstring(zf.read("xl/workbook.xml"))
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
@@ -54,12 +70,12 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{{{_NS['m']}}}si")]
+            with zf.open("xl/sharedStrings.xml") as texts:
+                shared = [_text(si) for si in _elements(texts, "si")]
         path = _sheet_path(zf, sheet)
         if path is None:
             raise ValueError(f"no sheet named {sheet!r}")
-        root = ET.fromstring(zf.read(path))
-        for row in root.iter(f"{{{_NS['m']}}}row"):
+        for row in _elements(zf.open(path), "row"):
             cells: dict[int, str] = {}
             for pos, c in enumerate(row.iter(f"{{{_NS['m']}}}c")):
                 ref = _CELL_REF.match(c.get("r", ""))
@@ -80,30 +96,29 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]
             yield int(row.get("r")), cells
 
 
-def parse_workbook(content: bytes, name: str, columns: Sequence[str], sheet: str, skip_rows: int) -> pd.DataFrame:
-    """Rows after the header of one workbook, as text in the requested `columns`."""
+def parse_workbook(content: bytes, name: str, columns: Sequence[str], sheet: str, skip_rows: int) -> Iterator[pd.DataFrame]:
+    """Rows after the header of one workbook, a few thousand at a time, as text in the requested `columns`."""
     header: dict[str, int] | None = None
+    found: list[tuple] = []
+    names = [*columns, "source_file", "sheet_row"]
     try:
-        rows = list(sheet_rows(content, sheet))
+        for number, cells in sheet_rows(content, sheet):
+            if number <= skip_rows:
+                continue
+            if header is None:
+                header = {text: col for col, text in cells.items()}
+                if missing := [c for c in columns if c not in header]:
+                    raise ValueError(f"no column {', '.join(missing)} in sheet {sheet!r}")
+                continue
+            if cells:
+                found.append((*[cells.get(header[c]) for c in columns], name, number))
+            if len(found) == _ROWS_AT_ONCE:
+                yield pd.DataFrame(found, columns=names)
+                found = []
     except ValueError as e:
         raise ValueError(f"{name}: {e}") from e
-    out = {c: [] for c in columns}
-    out["source_file"], out["sheet_row"] = [], []
-    for number, cells in rows:
-        if number <= skip_rows:
-            continue
-        if header is None:
-            header = {text: col for col, text in cells.items()}
-            if missing := [c for c in columns if c not in header]:
-                raise ValueError(f"{name}: no column {', '.join(missing)} in sheet {sheet!r}")
-            continue
-        if not cells:
-            continue
-        for c in columns:
-            out[c].append(cells.get(header[c]))
-        out["source_file"].append(name)
-        out["sheet_row"].append(number)
-    return pd.DataFrame(out)
+    if found:
+        yield pd.DataFrame(found, columns=names)
 
 
 def read_workbooks(
@@ -127,8 +142,7 @@ def read_workbooks(
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = parse_workbook(bytes(content), os.path.basename(path), cols, sheet, skip_rows)
-                if len(rows):
+                for rows in parse_workbook(bytes(content), os.path.basename(path), cols, sheet, skip_rows):
                     yield rows.astype({"sheet_row": "int32"})
 
     return files.mapInPandas(parse, schema)

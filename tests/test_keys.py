@@ -1,10 +1,11 @@
 """Surrogate keys against a brute-force numbering, under different input splits."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import Window, functions as F
 
-from palletwise.operators.keys import assign_keys, max_key, resolve_key
+from palletwise.operators.keys import assign_keys, max_key, partitions_for, resolve_key
 
 
 def sample(spark):
@@ -33,3 +34,15 @@ def test_resolve_key_keeps_unmatched_and_repeats_shared_names(spark):
     parent = spark.createDataFrame([(10, "Acme"), (20, "Twin"), (21, "Twin")], "supplier_id long, supplier_name string")
     got = sorted(tuple(r) for r in resolve_key(child, parent, "supplier_name", "supplier_id").select("product_id", "supplier_id").collect())
     assert got == [(1, 10), (2, None), (3, None), (4, 20), (4, 21)]
+
+
+def test_partitions_grow_with_the_bytes_read(spark, scratch):
+    spark.range(200_000).selectExpr("id", "xxhash64(id) AS v").write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    size = sum(os.path.getsize(f"{scratch}/rows/{f}") for f in os.listdir(f"{scratch}/rows") if f.endswith(".parquet"))
+    assert partitions_for(rows) == 8
+    assert partitions_for(rows.filter("v > 0"), size // 20) in (20, 21)
+    assert 40 <= partitions_for(rows.unionByName(rows), size // 20) <= 42
+    assert partitions_for(rows.checkpoint()) < 100
+    numbered = assign_keys(rows, "k", ["v"])
+    assert numbered.agg({"k": "max"}).first()[0] == 200_000

@@ -1,6 +1,7 @@
 """Screening, scoring, grounding, domains and audit appends on rows built here."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from palletwise import jobs
 from palletwise.functions.screening import sql_verdict
 from palletwise.operators.querylog import answer_rows, enum_domains, query_views, run_statements, scores, statement_results, ungrounded, with_true_answers
 from palletwise.schemas import EVAL_RUNS, NARRATIONS
+from palletwise.sources.claims import claim_range
 from palletwise.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -172,3 +174,19 @@ def test_scores_use_the_measure_that_the_question_names(spark):
         ("m", "Total margin in the NORTH?"): (2, 1), ("m", "Anything else?"): (1, 1), ("m", None): (3, 2),
         ("n", "Cartons?"): (1, 0), ("n", None): (1, 0),
     }
+
+
+def test_appends_at_the_same_time_get_ids_of_their_own(spark, scratch):
+    root, log = data_dir("sf0.001"), f"{scratch}/log"
+    with ThreadPoolExecutor(4) as pool:
+        appended = list(pool.map(lambda _: [r.id for r in jobs.audit_append(spark, root, log).collect()], range(4)))
+    ids = [i for batch in appended for i in batch]
+    assert len(ids) == len(set(ids)) == 4 * len(appended[0]) and len(appended[0]) > 0
+    assert sorted(ids) == sorted(r.id for r in spark.read.parquet(log).collect())
+
+
+def test_claims_don_t_overlap(spark, scratch):
+    with ThreadPoolExecutor(8) as pool:
+        starts = list(pool.map(lambda _: claim_range(spark, f"{scratch}/ids", 10, above=5), range(24)))
+    assert sorted(starts) == list(range(5, 245, 10))
+    assert claim_range(spark, f"{scratch}/ids", 1, above=1000) == 1000

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Window, functions as F
 
 from palletwise import jobs
-from palletwise.operators.vectors import HashingEncoder, approx_nearest, cosine_distance, embed, keyed_update, nearest
+from palletwise.operators.cluster_search import angles, near_clusters, nearest_by_clusters, place_centres
+from palletwise.operators.vectors import HashingEncoder, approx_nearest, cosine_distance, embed, embed_new, keyed_update, nearest
 from palletwise.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -121,3 +122,62 @@ def test_approximate_search_answers_requests_of_every_width(spark):
     for r in approx_nearest(items, asked, 5).collect():
         ranks.setdefault(r.request_id, []).append(r["rank"])
     assert {k: sorted(v) for k, v in ranks.items()} == {i: [1, 2, 3, 4, 5] for i in range(3)}
+
+
+def test_cluster_search_gives_the_same_items_as_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # Made-up vectors in twenty tight groups, some repeated, and odd ones: NULL, all zeros, another width.
+    middles = rng.normal(size=(20, 6))
+    rows = [(i, [float(x) for x in middles[i % 20] + 0.05 * rng.normal(size=6)]) for i in range(400)]
+    rows += [(400 + i, rows[i][1]) for i in range(30)] + [(500, None), (501, [0.0] * 6), (502, [1.0, 2.0])]
+    items = spark.createDataFrame(rows, "product_id long, embedding array<float>")
+    asked = [(q, [float(x) for x in rng.normal(size=6)]) for q in range(40)] + [(40, None), (41, [3.0, 1.0])]
+    queries = spark.createDataFrame(asked, "request_id long, embedding array<float>")
+    same_ranking(nearest_by_clusters(items, queries, 7, query_chunk_rows=13, item_block_rows=9, min_items=0), brute_force(items, queries, 7))
+    few = items.filter("product_id IN (1, 2, 500, 502)")
+    same_ranking(nearest_by_clusters(few, queries, 5, min_items=0), brute_force(few, queries, 5))
+    assert nearest_by_clusters(items.limit(0), queries, 5, min_items=0).count() == 0
+    # A request without a direction has no distances.
+    still = spark.createDataFrame([(1, [0.0] * 6)], queries.schema)
+    assert [(r.product_id, r.distance) for r in nearest_by_clusters(items, still, 2, min_items=0).orderBy("rank").collect()] == [(0, None), (1, None)]
+
+
+def test_cluster_search_matches_brute_force_on_tables(spark):
+    root = data_dir("sf0.1")
+    items, queries = read_table(spark, root, "products"), read_table(spark, root, "search_requests")
+    same_ranking(nearest_by_clusters(items, queries, 5, min_items=0), brute_force(items, queries, 5))
+
+
+def test_far_clusters_are_left_out():
+    rng = np.random.default_rng(6)
+    # Made-up vectors in thirty tight groups.
+    items = np.repeat(rng.normal(size=(30, 16)), 50, axis=0) + 0.02 * rng.normal(size=(1500, 16))
+    centres = place_centres(items[rng.permutation(1500)] / 4, 40)
+    to_centres = angles(items, centres)
+    own = to_centres.argmin(axis=1)
+    sizes = np.bincount(own, minlength=40)
+    radii = np.array([to_centres[own == c, c].max() if sizes[c] else 0 for c in range(40)])
+    visits = near_clusters(to_centres, sizes, radii, np.full(1500, 0.001))
+    assert visits[np.arange(1500), own].all()
+    assert (visits * sizes).sum() < 0.2 * 1500 * 1500
+
+
+def test_second_embedding_run_encodes_only_new_texts(spark, scratch):
+    encoded = spark.sparkContext.accumulator(0)
+
+    def factory():
+        encoder = HashingEncoder(8)
+
+        def encode(texts):
+            encoded.add(len(texts))
+            return encoder(texts)
+
+        return encode
+
+    rows = [(1, "Lime"), (2, "Mango"), (3, "Lime"), (4, None), (5, "")]
+    first = {r.id: r.embedding for r in embed_new(spark.createDataFrame(rows, "id long, text string"), "text", factory, f"{scratch}/store").collect()}
+    assert encoded.value == 3 and first[1] == first[3] and first[4] == first[5]
+    rows[1] = (2, "Green mango")
+    second = {r.id: r.embedding for r in embed_new(spark.createDataFrame(rows, "id long, text string"), "text", factory, f"{scratch}/store").collect()}
+    assert encoded.value == 4
+    assert second[2] != first[2] and all(second[i] == first[i] for i in (1, 3, 4, 5))
