@@ -3,17 +3,22 @@
     python -m palletwise <job> <root> [--out FOLDER] [--show N] [--master URL]
 
 `root` is the folder holding the raw tables. With `--out` the result is
-written there as Parquet; otherwise the first rows are printed.
+written there as Parquet; otherwise the first rows are printed. A load whose
+checks find violations publishes nothing and ends with exit code 1.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from palletwise import jobs
 from palletwise.session import build_session
 
+# Loads that return a report of their checks.
+CHECKED_LOADS = ("publish_star",)
+
 
 def job_names() -> list[str]:
     return sorted(
@@ -36,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job in CHECKED_LOADS and result.filter("violations > 0").count():
+        sys.exit(1)
 
 
 if __name__ == "__main__":
