@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 from palletwise.functions.rounding import pct
 from palletwise.functions.screening import sql_verdict, trimmed_sql
 from palletwise.operators.keys import assign_keys
+from palletwise.sources.sinks import append_beside_others
 
 DETAILS_SCHEMA = "kind string, columns array<string>"
 AUDIT_COLUMNS = ["id", "asked_at", "question", "generated_sql", "error", "model", "details"]
@@ -71,7 +72,7 @@ def audit_records(runs: DataFrame, last_id: int) -> DataFrame:
 
 def append_audit(records: DataFrame, log_path: str) -> None:
     """Append records to the log folder; existing files are never rewritten."""
-    records.select(*AUDIT_COLUMNS).write.mode("append").parquet(log_path)
+    append_beside_others(records.select(*AUDIT_COLUMNS), log_path)
 
 
 def with_true_answers(runs: DataFrame, gold: DataFrame) -> DataFrame:

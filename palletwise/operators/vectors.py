@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from palletwise.operators.aggregates import top_k_per_group
 from palletwise.session import materialize, ship_package
+from palletwise.sources.sinks import append_beside_others
 
 UNBRANDED = "an unbranded"
 CANDIDATE_SCHEMA = "query_key long, item_key long, distance double"
@@ -308,7 +309,7 @@ def embed_new(
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-    embed(texts, text_col, encoder_factory, "vector").select("_hash", "vector").write.mode("append").parquet(store)
+    append_beside_others(embed(texts, text_col, encoder_factory, "vector").select("_hash", "vector"), store)
     # Two runs at the same time may both have added a text.
     vectors = spark.read.schema(schema).parquet(store).dropDuplicates(["_hash"]).withColumnRenamed("vector", out_col)
     return hashed.drop(out_col).join(vectors, "_hash", "left").drop("_hash")

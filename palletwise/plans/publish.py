@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from palletwise.operators import quality
 from palletwise.plans.ingest import LoadCheckError
 from palletwise.sources.claims import claim_range
+from palletwise.sources.sinks import append_beside_others
 
 PRIMARY_KEYS = {
     "orders": ["order_id"],
@@ -110,5 +111,5 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, r
         raise LoadCheckError("publish refused; violations: " + ", ".join(f"{r['check']} {r['detail']}={r['violations']}" for r in failed))
     newest = published_versions(spark, target).agg(F.max("number")).first()[0] or 0
     number = claim_range(spark, f"{target}/numbers", 1, above=newest) + 1
-    spark.createDataFrame([(number, version)], "number long, version string").coalesce(1).write.mode("append").parquet(f"{target}/published")
+    append_beside_others(spark.createDataFrame([(number, version)], "number long, version string").coalesce(1), f"{target}/published")
     return report

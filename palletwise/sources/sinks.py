@@ -7,6 +7,7 @@ dynamically overwritten partitions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -32,6 +33,26 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType, defaults: Mappin
     conform(df, schema, defaults).write.mode("append").parquet(path)
 
 
+def append_beside_others(df: DataFrame, path: str) -> None:
+    """Append to the table at `path` while other jobs may do the same.
+
+    Spark's own append keeps unfinished files of all writers in one folder,
+    which the first to finish removes. Here each writer has a folder of its
+    own, hidden from readers, and moves its finished files from there.
+    """
+    spark = df.sparkSession
+    own = f"{path}/_new_{uuid.uuid4().hex}"
+    df.write.parquet(own)
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_of(own).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    for status in files.listStatus(path_of(own)):
+        name = status.getPath().getName()
+        # Names hold the write's own id, so they never meet.
+        if name.startswith("part-") and not files.rename(status.getPath(), path_of(path, name)):
+            raise OSError(f"could not move {name} to {path}")
+    files.delete(path_of(own), True)
+
+
 def overwrite(df: DataFrame, path: str) -> None:
     """Replace the table at `path` (a full refresh)."""
     df.write.mode("overwrite").parquet(path)
