@@ -53,8 +53,8 @@ def replace_parts(df: DataFrame, table: str, by: str, change: int) -> None:
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Keep a small table's rows as a whole under a version number; writing the same number again replaces them."""
-    # One file, so that a version appears as a whole.
-    df.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={version}")
+    # One file, so that a version appears as a whole. Only its finished rows meet in one task, not the sums that lead to them.
+    df.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={version}")
 
 
 def read_version(spark: SparkSession, path: str, schema: str, version: int | None = None) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import types as T
+from pyspark import TaskContext
+from pyspark.sql import functions as F, types as T
 
 from palletwise.schemas import QUERY_AUDIT, QUERY_AUDIT_V1
 from palletwise.sources.sinks import append_rows, conform, overwrite_partitions, read_evolved, refresh
+from palletwise.sources.versions import read_version, write_version
 
 TARGET = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
@@ -44,3 +46,10 @@ def test_refresh_replaces_every_table(spark, scratch):
     refresh({"a": spark.range(3), "b": spark.range(1)}, scratch)
     refresh({"a": spark.range(2)}, scratch)
     assert spark.read.parquet(f"{scratch}/a").count() == 2 and spark.read.parquet(f"{scratch}/b").count() == 1
+
+
+def test_a_version_is_one_file_but_computed_by_many_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    write_version(spark.range(0, 80, 1, 8).select(task("id").alias("task")), f"{scratch}/t", 0)
+    stored = read_version(spark, f"{scratch}/t", "task int")
+    assert len(stored.inputFiles()) == 1 and stored.distinct().count() == 8
