@@ -48,7 +48,7 @@ def replace_parts(df: DataFrame, table: str, by: str, change: int) -> None:
     # Few files per partition, and several for a large one.
     df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(data)
     parts = spark.read.schema(df.schema).parquet(data).select(F.lit(change).cast("long").alias("change"), F.col(by).alias("part")).distinct()
-    parts.coalesce(1).write.mode("append").parquet(f"{table}/changes")
+    parts.repartition(1).write.mode("append").parquet(f"{table}/changes")
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:

@@ -88,6 +88,17 @@ def test_sales_mart_counts_reloaded_workbooks_once_across_restarts(spark, scratc
     assert sorted(map(tuple, sales_mart(spark, f"{scratch}/mart").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_no_task_of_the_sales_mart_sums_up_all_partitions(spark, scratch):
+    star = Star(spark, data_dir("sf0.001"))
+    q = start_sales_mart(spark, f"{data_dir('sf0.001')}/export_rows*", star, f"{scratch}/mart", f"{scratch}/rejects", f"{scratch}/ckpt")
+    q.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    last = max(tracker.getJobIdsForGroup(str(q.runId)))
+    stages = [tracker.getStageInfo(s) for s in sorted(tracker.getJobInfo(last).stageIds)]
+    # The one task that writes the file comes after a stage that adds up the partitions' sums.
+    assert [s.numTasks for s in stages[-3:]] == [8, 8, 1]
+
+
 def test_route_kpis_equal_the_batch_profile(spark):
     root = data_dir("odd")
     got = jobs.delivery_kpis_by_route_month_stream(spark, root).drop("breaches", "breach_pct")
